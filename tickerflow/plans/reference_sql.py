@@ -13,18 +13,37 @@ from pathlib import Path
 
 _DIR = Path(__file__).with_name("sql")
 
-#: Shared prefixes each statement needs after the history prefix.
+#: Shared prefixes of each statement; the default is the bar-history prefix.
+_QUOTES = ["_quotes"]
+_BOARD = ["_board"]
 _PREFIXES = {
-    "stable_growth_screen": ["_growth"],
-    "most_stable_top_k": ["_growth"],
-    "screen_disagreement": ["_growth"],
-    "ticker_coverage": ["_market_days"],
-    "missing_bar_days": ["_market_days"],
+    "stable_growth_screen": ["_history", "_growth"],
+    "most_stable_top_k": ["_history", "_growth"],
+    "screen_disagreement": ["_history", "_growth"],
+    "ticker_coverage": ["_history", "_market_days"],
+    "missing_bar_days": ["_history", "_market_days"],
+    "decode_quote_messages": _QUOTES,
+    "watched_quotes": _QUOTES,
+    "quote_reject_summary": _QUOTES,
+    "repeated_polls": _QUOTES,
+    "latest_quote_per_ticker": _QUOTES,
+    "hourly_quote_bars": _QUOTES,
+    "hourly_snapshots": _QUOTES,
+    "alert_daily_summary": _QUOTES,
+    "alert_stream": _QUOTES,
+    "ingest_quote_messages": _QUOTES,
+    "late_quote_report": _QUOTES,
+    "watchlist_audit": _QUOTES,
+    "heavy_hitter_tickers": _QUOTES,
+    "normalize_board": _BOARD,
+    "quotes_with_expected": _BOARD,
+    "drop_alerts": _BOARD,
+    "quote_monitor": _BOARD,
+    "board_band_check": _BOARD,
+    "missed_polls": _BOARD,
+    "publish_board_quotes": _BOARD,
 }
 
-#: Statements that stand alone, without the bar-history prefix.
-_STANDALONE_PREFIX = "-- standalone"
-
 
 def _read(name: str) -> str:
     return (_DIR / f"{name}.sql").read_text()
@@ -37,8 +56,5 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for job ``name``."""
-    body = _read(name)
-    if body.startswith(_STANDALONE_PREFIX):
-        return body
-    parts = [_read("_history")] + [_read(p) for p in _PREFIXES.get(name, [])] + [body]
+    parts = [_read(p) for p in _PREFIXES.get(name, ["_history"])] + [_read(name)]
     return "\n".join(parts)
