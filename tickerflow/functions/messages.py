@@ -102,9 +102,13 @@ def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
               .when(~fields_ok, F.lit("bad_fields")))
     step7 = step6.select(*keep, "_ticker", "_price", "_time", reason.alias("reason"))
     good = F.col("reason").isNull()
-    return step7.select(*keep, F.when(good, F.col("_ticker")).alias("ticker"),
-                        F.when(good, F.col("_price")).alias("price"),
-                        F.when(good, F.col("_time")).alias("time"), "reason")
+    decoded = F.struct(F.when(good, F.col("_ticker")).alias("ticker"),
+                       F.when(good, F.col("_price")).alias("price"),
+                       F.when(good, F.col("_time")).alias("time"), F.col("reason").alias("reason"))
+    # Emitting the result through a generator keeps later filters on the
+    # decoded columns above the decoding: Catalyst pushes filters through
+    # projections by inlining them, which would repeat the parse per filter.
+    return step7.select(*keep, F.inline(F.array(decoded)))
 
 
 def quote_json(ticker: Column, price: Column, time: Column) -> Column:
