@@ -47,3 +47,10 @@ class VersionedTable:
             return
         df.write.mode("overwrite").parquet(self.version_path(version))
         spark.createDataFrame([(int(version),)], "version BIGINT").write.mode("append").parquet(self.log_path)
+
+    def replace_next(self, df: DataFrame) -> int:
+        """Commit ``df`` as the version after the current one; returns that version."""
+        current = self.current_version(df.sparkSession)
+        version = 0 if current is None else current + 1
+        self.replace(df, version)
+        return version
