@@ -23,17 +23,19 @@ from pyspark.sql import functions as F
 
 from tickerflow.sources.tables import BAR_COLUMNS, FEED_COLUMNS
 
-#: Order that puts the current row first within each (ticker, time).
-_RESOLUTION_ORDER = [
-    F.col("time").asc(),
-    F.col("landed_at").desc(),
-    F.col("close").desc_nulls_last(),
-    F.col("open").desc_nulls_last(),
-    F.col("high").desc_nulls_last(),
-    F.col("low").desc_nulls_last(),
-    F.col("volume").desc_nulls_last(),
-    F.col("source_file").desc_nulls_last(),
-]
+
+def _resolution_order() -> list[Column]:
+    """Order that puts the current row first within each (ticker, time)."""
+    return [
+        F.col("time").asc(),
+        F.col("landed_at").desc(),
+        F.col("close").desc_nulls_last(),
+        F.col("open").desc_nulls_last(),
+        F.col("high").desc_nulls_last(),
+        F.col("low").desc_nulls_last(),
+        F.col("volume").desc_nulls_last(),
+        F.col("source_file").desc_nulls_last(),
+    ]
 
 
 def by_ticker_in_time() -> Window:
@@ -58,7 +60,7 @@ def current_bars(feed: DataFrame) -> DataFrame:
     Ties within a landing keep the greatest close (NULL lowest); exact
     repeats count once.
     """
-    w = Window.partitionBy("ticker").orderBy(*_RESOLUTION_ORDER)
+    w = Window.partitionBy("ticker").orderBy(*_resolution_order())
     first_of_day = F.coalesce(F.lag("time").over(w) != F.col("time"), F.lit(True))
     return (feed.withColumn("_first", first_of_day)
             .where("_first")
