@@ -24,18 +24,15 @@ from pyspark.sql import functions as F
 from tickerflow.sources.tables import BAR_COLUMNS, FEED_COLUMNS
 
 
-def _resolution_order() -> list[Column]:
+#: Tie-breaks after the latest landing and the greatest close.  Only the
+#: columns a job keeps take part, so narrow jobs scan and shuffle less.
+_TIE_BREAKS = ["open", "high", "low", "volume", "source_file"]
+
+
+def _resolution_order(columns: list[str]) -> list[Column]:
     """Order that puts the current row first within each (ticker, time)."""
-    return [
-        F.col("time").asc(),
-        F.col("landed_at").desc(),
-        F.col("close").desc_nulls_last(),
-        F.col("open").desc_nulls_last(),
-        F.col("high").desc_nulls_last(),
-        F.col("low").desc_nulls_last(),
-        F.col("volume").desc_nulls_last(),
-        F.col("source_file").desc_nulls_last(),
-    ]
+    order = [F.col("time").asc(), F.col("landed_at").desc(), F.col("close").desc_nulls_last()]
+    return order + [F.col(c).desc_nulls_last() for c in _TIE_BREAKS if c in columns]
 
 
 def by_ticker_in_time() -> Window:
@@ -60,16 +57,23 @@ def current_bars(feed: DataFrame) -> DataFrame:
     Ties within a landing keep the greatest close (NULL lowest); exact
     repeats count once.
     """
-    w = Window.partitionBy("ticker").orderBy(*_resolution_order())
+    w = Window.partitionBy("ticker").orderBy(*_resolution_order(feed.columns))
     first_of_day = F.coalesce(F.lag("time").over(w) != F.col("time"), F.lit(True))
     return (feed.withColumn("_first", first_of_day)
             .where("_first")
             .select(*[c for c in FEED_COLUMNS if c in feed.columns]))
 
 
-def history(feed: DataFrame, listing: DataFrame) -> DataFrame:
-    """Current bars of listed tickers: the bar history every screen reads."""
-    return current_bars(listed(feed, listing)).select(*BAR_COLUMNS)
+def history(feed: DataFrame, listing: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Current bars of listed tickers: the bar history every screen reads.
+
+    ``columns`` narrows the result (``time``, ``ticker`` and ``close`` are
+    always kept); the feed is narrowed before resolution, so Parquet reads
+    and the exchange carry only those columns.
+    """
+    keep = BAR_COLUMNS if columns is None else [c for c in BAR_COLUMNS if c in {"time", "ticker", "close", *columns}]
+    narrow = feed.select(*keep, "landed_at")
+    return current_bars(listed(narrow, listing)).select(*keep)
 
 
 def between_days(frame: DataFrame, start=None, end=None, column: str = "time") -> DataFrame:

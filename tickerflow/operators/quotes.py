@@ -31,13 +31,30 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("publish_time",)) -> Da
     return decoded_.select("message_id", *QUOTE_COLUMNS[1:], "reason", *keep)
 
 
+def spread(messages: DataFrame) -> DataFrame:
+    """Hash-spread messages by ``message_id`` when the scan gives too few tasks.
+
+    Decoding is the costly step, and a topic landed as a few large files
+    yields fewer scan tasks than cores.  Spreading by ``message_id`` costs
+    the shuffle that de-duplication needs anyway, because the later
+    ``distinct`` is satisfied by this partitioning.  Inputs split into enough
+    files are left alone and decoded inside their scan tasks.
+    """
+    parallelism = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < parallelism:
+        return messages.repartition(parallelism, "message_id")
+    return messages
+
+
 def decoded(messages: DataFrame, keep: tuple[str, ...] = ("publish_time",)) -> DataFrame:
     """One decoded row per distinct ``message_id``.
 
-    Decoding first narrows each row (the multi-kilobyte payload is dropped),
-    so the de-duplicating shuffle moves only the decoded columns.
+    Redelivered copies repeat the whole row, so they decode to identical
+    rows and a ``distinct`` (a hash aggregate with map-side partial
+    aggregation) removes them.  Decoding first narrows each row: the
+    multi-kilobyte payload never reaches the de-duplicating shuffle.
     """
-    return decode(messages, keep).dropDuplicates(["message_id"])
+    return decode(spread(messages), keep).distinct()
 
 
 def good_quotes(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -153,10 +170,11 @@ def heavy_hitters(quotes: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Tickers carrying at least ``min_share`` of all good quotes.
 
     Counts per ticker are exact (partial aggregation keeps the shuffle to one
-    row per ticker per map task); the total is a scalar subquery.
+    row per ticker per map task); the total is a scalar subquery over those
+    counts, which reuses their exchange.
     """
     per_ticker = quotes.groupBy("ticker").agg(F.count(F.lit(1)).alias("_n"))
-    total = quotes.agg(F.count(F.lit(1))).scalar()
+    total = per_ticker.agg(F.sum("_n")).scalar()
     return (per_ticker.select("ticker", (F.col("_n") / total).alias("share"))
             .where(F.col("share") >= F.lit(float(min_share))))
 

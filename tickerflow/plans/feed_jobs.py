@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import calendar, feed as feed_ops, market, quality, replay
-from tickerflow.plans.screening import load_history
+from tickerflow.plans.screening import SCREEN_INPUT, load_history
 from tickerflow.session import prepare
 from tickerflow.sources import tables
 
@@ -83,7 +83,7 @@ def late_day_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_breadth(spark: SparkSession, root: str) -> DataFrame:
-    return market.market_breadth(load_history(spark, root))
+    return market.market_breadth(load_history(spark, root, columns=SCREEN_INPUT + ["volume"]))
 
 
 def ticker_performance(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
@@ -92,14 +92,14 @@ def ticker_performance(spark: SparkSession, root: str, start=None, end=None) ->
 
 
 def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return market.return_quantiles(load_history(spark, root))
+    return market.return_quantiles(load_history(spark, root, columns=SCREEN_INPUT))
 
 
 def stability_screen_replay(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """The coded screen as each run date in ``[start, end]`` would have returned it."""
-    history = load_history(spark, root, end)
+    history = load_history(spark, root, end, columns=SCREEN_INPUT)
     return replay.stability_screen_replay(history, start, end)
 
 
 def stable_growth_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return replay.stable_growth_backtest(load_history(spark, root))
+    return replay.stable_growth_backtest(load_history(spark, root, columns=SCREEN_INPUT))

@@ -10,51 +10,56 @@ from tickerflow.session import prepare
 from tickerflow.sources import tables
 
 
-def load_history(spark: SparkSession, root: str, end=None) -> DataFrame:
-    """Current bars of listed tickers, optionally up to ``end`` (pushed to the scan)."""
+#: The columns the screens and indicators read.
+SCREEN_INPUT = ["time", "ticker", "close"]
+
+
+def load_history(spark: SparkSession, root: str, end=None, columns: list[str] | None = None) -> DataFrame:
+    """Current bars of listed tickers, optionally up to ``end`` (pushed to the scan)
+    and narrowed to ``columns``."""
     prepare(spark)
     raw = feed_ops.between_days(tables.feed(spark, root), None, end)
-    return feed_ops.history(raw, tables.listing(spark, root))
+    return feed_ops.history(raw, tables.listing(spark, root), columns)
 
 
 def stability_screen(spark: SparkSession, root: str) -> DataFrame:
     """Coded stability screen over all history."""
-    return screens.stability_screen(load_history(spark, root))
+    return screens.stability_screen(load_history(spark, root, columns=SCREEN_INPUT))
 
 
 def bar_features(spark: SparkSession, root: str) -> DataFrame:
-    return indicators.bar_features(load_history(spark, root)).select(
+    return indicators.bar_features(load_history(spark, root, columns=SCREEN_INPUT)).select(
         "ticker", "time", "close", "prev_close", "ma5", "date", "three_months_ago",
         "lookback_dow", "month", "lookback_month", "deviation")
 
 
 def band_breaches(spark: SparkSession, root: str) -> DataFrame:
-    return screens.band_breaches(load_history(spark, root))
+    return screens.band_breaches(load_history(spark, root, columns=SCREEN_INPUT))
 
 
 def excluded_tickers(spark: SparkSession, root: str) -> DataFrame:
-    return screens.excluded_tickers(load_history(spark, root))
+    return screens.excluded_tickers(load_history(spark, root, columns=SCREEN_INPUT))
 
 
 def lookback_breaches(spark: SparkSession, root: str) -> DataFrame:
-    return screens.lookback_breaches(load_history(spark, root))
+    return screens.lookback_breaches(load_history(spark, root, columns=SCREEN_INPUT))
 
 
 def moving_average(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    return indicators.moving_average(load_history(spark, root), n=n)
+    return indicators.moving_average(load_history(spark, root, columns=SCREEN_INPUT), n=n)
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
-    return indicators.daily_returns(load_history(spark, root))
+    return indicators.daily_returns(load_history(spark, root, columns=SCREEN_INPUT))
 
 
 def stable_growth_screen(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return screens.stable_growth(load_history(spark, root), as_of)
+    return screens.stable_growth(load_history(spark, root, columns=SCREEN_INPUT), as_of)
 
 
 def most_stable_top_k(spark: SparkSession, root: str, as_of=None, k: int = 10) -> DataFrame:
-    return screens.most_stable(load_history(spark, root), as_of, k)
+    return screens.most_stable(load_history(spark, root, columns=SCREEN_INPUT), as_of, k)
 
 
 def screen_disagreement(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    return screens.screen_disagreement(load_history(spark, root), as_of)
+    return screens.screen_disagreement(load_history(spark, root, columns=SCREEN_INPUT), as_of)
