@@ -35,6 +35,12 @@ def _read_batches(spark: SparkSession, path: str, columns: list[str], schema: st
         raise
 
 
+def _few_files(spark: SparkSession, root: str) -> bool:
+    """Whether the topic table splits into fewer scan tasks than cores."""
+    parallelism = spark.sparkContext.defaultParallelism
+    return tables.quote_messages(spark, root).rdd.getNumPartitions() < parallelism
+
+
 QUOTE_SCHEMA = "message_id BIGINT, ticker STRING, price BIGINT, time TIMESTAMP_NTZ"
 ALERT_SCHEMA = QUOTE_SCHEMA + ", expected_price BIGINT, pct_drop DOUBLE, message STRING"
 BAR_ROW_SCHEMA = ("time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, "
@@ -59,14 +65,16 @@ def alert_stream(spark: SparkSession, root: str) -> DataFrame:
 def latest_quote_per_ticker(spark: SparkSession, root: str) -> DataFrame:
     folder, checkpoint = _run(spark, "latest-quotes")
     table = os.path.join(folder, "current_prices")
-    drain(topic.upsert_latest(streams.topic_stream(spark, root), table, checkpoint))
+    drain(topic.upsert_latest(streams.topic_stream(spark, root), table, checkpoint,
+                              spread=_few_files(spark, root)))
     return VersionedTable(table).read(spark, topic.LATEST_SCHEMA)
 
 
 def hourly_snapshots(spark: SparkSession, root: str) -> DataFrame:
     folder, checkpoint = _run(spark, "hourly-snapshots")
     table = os.path.join(folder, "snapshots")
-    drain(topic.upsert_snapshots(streams.topic_stream(spark, root), table, checkpoint))
+    drain(topic.upsert_snapshots(streams.topic_stream(spark, root), table, checkpoint,
+                                 spread=_few_files(spark, root)))
     return VersionedTable(table).read(spark, topic.SNAPSHOT_SCHEMA)
 
 

@@ -17,6 +17,17 @@ LATEST_SCHEMA = "ticker STRING, time TIMESTAMP_NTZ, price BIGINT, message_id BIG
 SNAPSHOT_SCHEMA = "ticker STRING, hour_start TIMESTAMP_NTZ, time TIMESTAMP_NTZ, price BIGINT"
 
 
+def by_message(messages: DataFrame) -> DataFrame:
+    """Hash-partition a message stream by ``message_id`` before decoding.
+
+    The partition count is the session's shuffle partitions, which is what
+    the stateful de-duplication requires, so this exchange replaces the one
+    it would add and the costly decode runs spread over all of them.
+    """
+    partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return messages.repartition(partitions, "message_id")
+
+
 def distinct_messages(messages: DataFrame, keep: tuple[str, ...] = ("publish_time",),
                       window: str = REDELIVERY_WINDOW) -> DataFrame:
     """Decoded stream with redeliveries removed.
@@ -25,7 +36,7 @@ def distinct_messages(messages: DataFrame, keep: tuple[str, ...] = ("publish_tim
     state is kept only for ``window`` past the watermark on publish time.
     """
     cols = tuple(dict.fromkeys(("publish_time",) + keep))
-    return (q.decode(messages, cols)
+    return (q.decode(by_message(messages), cols)
             .withWatermark("publish_time", window)
             .dropDuplicatesWithinWatermark(["message_id"]))
 
@@ -56,11 +67,18 @@ def stream_alerts(messages: DataFrame, watchlist: DataFrame, outbox: str, checkp
     return start_files(out, outbox, checkpoint, available_now=available_now)
 
 
-def _good_quotes(messages: DataFrame) -> DataFrame:
-    return q.decode(messages).where(F.col("reason").isNull()).select(*q.QUOTE_COLUMNS)
+def _good_quotes(messages: DataFrame, spread: bool = False) -> DataFrame:
+    """Good quotes of a stream, redeliveries kept (the callers' merges are idempotent).
+
+    ``spread`` hash-partitions the stream first, for sources split into
+    fewer files than cores.
+    """
+    source = by_message(messages) if spread else messages
+    return q.decode(source).where(F.col("reason").isNull()).select(*q.QUOTE_COLUMNS)
 
 
-def upsert_latest(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def upsert_latest(messages: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                  spread: bool = False) -> StreamingQuery:
     """Keep ``table`` holding each ticker's latest quote, merged batch by batch.
 
     The merge keeps the greatest (time, message_id) per ticker, so late and
@@ -74,11 +92,12 @@ def upsert_latest(messages: DataFrame, table: str, checkpoint: str, available_no
         merged = q.latest_per_ticker(current.unionByName(q.latest_per_ticker(batch)))
         target.replace(merged, batch_id)
 
-    return start_batches(_good_quotes(messages), handle, checkpoint, available_now, "latest_quotes")
+    return start_batches(_good_quotes(messages, spread), handle, checkpoint, available_now, "latest_quotes")
 
 
 def upsert_snapshots(messages: DataFrame, table: str, checkpoint: str,
-                     hours: tuple[int, int] = (10, 15), available_now: bool = True) -> StreamingQuery:
+                     hours: tuple[int, int] = (10, 15), available_now: bool = True,
+                     spread: bool = False) -> StreamingQuery:
     """Keep ``table`` holding the first quote of every ticker and session hour."""
     target = VersionedTable(table)
 
@@ -92,4 +111,4 @@ def upsert_snapshots(messages: DataFrame, table: str, checkpoint: str,
                   .select("ticker", "hour_start", F.col("_f.time").alias("time"), F.col("_f.price").alias("price")))
         target.replace(merged, batch_id)
 
-    return start_batches(_good_quotes(messages), handle, checkpoint, available_now, "hourly_snapshots")
+    return start_batches(_good_quotes(messages, spread), handle, checkpoint, available_now, "hourly_snapshots")
