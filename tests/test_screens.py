@@ -115,3 +115,18 @@ def test_plan_has_one_exchange_and_no_python(history):
 def test_input_order_does_not_matter(spark, history):
     shuffled = history.repartition(3).orderBy(F.rand(7))
     assert rows_of(screens.stability_screen(shuffled), "ticker", "date", "ma5") == EXPECTED
+
+
+def test_max_drawdown_takes_earliest_peak_and_deepest_trough(spark):
+    hist = bars(spark, {"D": [("01-02", 100), ("01-03", 120), ("01-04", 90), ("01-05", 120), ("01-06", 60),
+                              ("01-09", None), ("01-10", 130)],
+                        "Z": [("01-02", 0), ("01-03", 0)]})
+    got = [tuple(r) for r in indicators.max_drawdown(hist).collect()]
+    assert got == [("D", d("2023-01-03"), 120, d("2023-01-06"), 60, -0.5)]
+
+
+def test_volume_spikes(spark):
+    rows = [(d(f"2023-01-{i:02d}"), 1, 1, 1, 1, v, "V") for i, v in enumerate([10, 10, 10, 31, None, 100], start=2)]
+    hist = spark.createDataFrame(rows, "time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, ticker STRING")
+    got = [(r.time, r.volume) for r in indicators.volume_spikes(hist, n=3, factor=3.0).orderBy("time").collect()]
+    assert got == [(d("2023-01-05"), 31), (d("2023-01-07"), 100)]

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.functions.clock import local_stamp
+from tickerflow.functions.clock import hour_start, local_stamp
 from tickerflow.functions.messages import quote_json
 from tickerflow.operators.quotes import alerts, with_expected
 
@@ -62,3 +62,18 @@ def publish_values(board: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Watched board rows encoded as the topic's JSON quote text."""
     quotes = normalize_board(board).join(watchlist.select("ticker"), "ticker", "left_semi")
     return quotes.select("poll_id", "ticker", quote_json(F.col("ticker"), F.col("price"), F.col("time")).alias("value"))
+
+
+def cooled_alerts(board: DataFrame, watchlist: DataFrame, threshold: float = 10.0) -> DataFrame:
+    """Drop alerts with a cool-down of one local hour per ticker.
+
+    The hourly watch polls the board several times within a second or two;
+    of the alerts a ticker raises within one local hour only the first (ties
+    by poll id) is kept, with the number of alerts it stands for.
+    """
+    raised = drop_alerts(board, watchlist, threshold).withColumn("hour_start", hour_start(F.col("time")))
+    first = F.min(F.struct("time", "poll_id", "price", "expected_price", "pct_drop", "message")).alias("_f")
+    return (raised.groupBy("ticker", "hour_start").agg(first, F.count(F.lit(1)).alias("alerts"))
+            .select("ticker", "hour_start", F.col("_f.poll_id").alias("poll_id"), F.col("_f.time").alias("time"),
+                    F.col("_f.price").alias("price"), F.col("_f.expected_price").alias("expected_price"),
+                    F.col("_f.pct_drop").alias("pct_drop"), F.col("_f.message").alias("message"), "alerts"))

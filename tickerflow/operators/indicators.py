@@ -9,7 +9,7 @@ of the same ticker however many calendar days back they lie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.prices import deviation
@@ -77,3 +77,40 @@ def moving_average(history: DataFrame, n: int = 5) -> DataFrame:
     """``ma`` over the last ``n`` bars and how many non-NULL closes entered it."""
     return (with_moving_average(history, n=n, name="ma")
             .select("ticker", "time", "close", "ma", F.col("ma_count").cast("int").alias("closes_used")))
+
+
+def max_drawdown(history: DataFrame) -> DataFrame:
+    """Deepest peak-to-trough fall of each ticker's closes.
+
+    ``drawdown = trough_close / peak_close - 1`` where the peak is the highest
+    close up to the trough (the earliest bar reaching it).  The running peak
+    is a ``max(struct(close, -day))`` over the ticker's time-ordered window, so
+    it shares the history's exchange; the deepest fall per ticker is an
+    aggregate.  Bars with NULL closes are skipped; tickers whose peak is not
+    positive give no row.
+    """
+    w = by_ticker_in_time().rowsBetween(Window.unboundedPreceding, 0)
+    priced = history.where(F.col("close").isNotNull())
+    peak = F.max(F.struct(F.col("close"), (-F.unix_date("time")).alias("neg_day"))).over(w)
+    with_peak = (priced.withColumn("_peak", peak)
+                 .withColumn("peak_close", F.col("_peak.close"))
+                 .withColumn("peak_time", F.date_from_unix_date(-F.col("_peak.neg_day")))
+                 .where(F.col("peak_close") > 0)
+                 .withColumn("drawdown", F.col("close") / F.col("peak_close") - F.lit(1.0)))
+    deepest = F.min(F.struct("drawdown", "time", "close", "peak_time", "peak_close")).alias("_d")
+    return (with_peak.groupBy("ticker").agg(deepest)
+            .select("ticker", F.col("_d.peak_time").alias("peak_time"), F.col("_d.peak_close").alias("peak_close"),
+                    F.col("_d.time").alias("trough_time"), F.col("_d.close").alias("trough_close"),
+                    F.col("_d.drawdown").alias("drawdown")))
+
+
+def volume_spikes(history: DataFrame, n: int = 20, factor: float = 3.0) -> DataFrame:
+    """Bars whose volume exceeds ``factor`` times the mean volume of the ``n`` bars before.
+
+    The mean skips NULL volumes; bars without earlier volumes are never spikes.
+    """
+    prior = by_ticker_in_time().rowsBetween(-n, -1)
+    return (history.withColumn("avg_volume", F.avg("volume").over(prior))
+            .where(F.col("avg_volume").isNotNull() & (F.col("volume") > F.col("avg_volume") * F.lit(float(factor))))
+            .select("ticker", "time", "volume", "avg_volume",
+                    (F.col("volume") / F.col("avg_volume")).alias("ratio")))

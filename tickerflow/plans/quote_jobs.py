@@ -114,3 +114,8 @@ def missed_polls(spark: SparkSession, root: str, start=None, end=None) -> DataFr
 
 def publish_board_quotes_batch(spark: SparkSession, root: str) -> DataFrame:
     return board_ops.publish_values(_board(spark, root), tables.watchlist(spark, root))
+
+
+def cooled_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Board drop alerts, one per ticker and local hour."""
+    return board_ops.cooled_alerts(_board(spark, root), tables.watchlist(spark, root))

@@ -42,6 +42,7 @@ _PREFIXES = {
     "board_band_check": _BOARD,
     "missed_polls": _BOARD,
     "publish_board_quotes": _BOARD,
+    "cooled_drop_alerts": _BOARD,
 }
 
 

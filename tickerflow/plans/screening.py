@@ -63,3 +63,13 @@ def most_stable_top_k(spark: SparkSession, root: str, as_of=None, k: int = 10) -
 
 def screen_disagreement(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return screens.screen_disagreement(load_history(spark, root, columns=SCREEN_INPUT), as_of)
+
+
+def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Deepest peak-to-trough fall of every listed ticker over its history."""
+    return indicators.max_drawdown(load_history(spark, root, columns=SCREEN_INPUT))
+
+
+def volume_spikes(spark: SparkSession, root: str, n: int = 20, factor: float = 3.0) -> DataFrame:
+    """Bars trading more than ``factor`` times their trailing ``n``-bar mean volume."""
+    return indicators.volume_spikes(load_history(spark, root, columns=SCREEN_INPUT + ["volume"]), n, factor)
