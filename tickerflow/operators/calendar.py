@@ -1,5 +1,11 @@
 """Market days and per-ticker coverage of them.
 
+Coverage needs only which (ticker, day) pairs hold a current bar.  Every
+ticker-day present in the feed has exactly one current bar, so these
+operators take ``bar_days``: the distinct ``(ticker, time)`` pairs of the
+feed, a hash aggregate with map-side combining instead of a full
+resolution of the feed.
+
 Market days are the distinct Monday-to-Friday bar times.  Their number is
 bounded by the calendar (about 260 a year), not by data volume, which is what
 makes the small calendar frames here safe to broadcast: the size bound is
@@ -31,7 +37,8 @@ def calendar_size(days: DataFrame) -> int:
 
 def market_day_index(days: DataFrame, bars: DataFrame) -> DataFrame:
     """Every calendar date from the first to the last bar time with
-    ``upto`` = number of market days on or before it.
+    ``market`` (1 on a market day) and ``upto`` = number of market days on or
+    before it.
 
     The frame's size is the calendar span, never the bar count.
     """
@@ -39,23 +46,33 @@ def market_day_index(days: DataFrame, bars: DataFrame) -> DataFrame:
     calendar_size(span)
     bounds = span.agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
     all_days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("time"))
-    marked = all_days.join(days.withColumn("_m", F.lit(1)), "time", "left")
+    marked = (all_days.join(days.withColumn("_m", F.lit(1)), "time", "left")
+              .select("time", F.coalesce("_m", F.lit(0)).alias("market")))
     running = Window.orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    return marked.select("time", F.sum(F.coalesce("_m", F.lit(0))).over(running).alias("upto"))
+    return marked.select("time", "market", F.sum("market").over(running).alias("upto"))
+
+
+def bar_days(feed: DataFrame) -> DataFrame:
+    """The distinct ``(ticker, time)`` pairs of the feed: the days with a current bar."""
+    return feed.select("ticker", "time").distinct()
 
 
 def ticker_coverage(current: DataFrame, listing: DataFrame) -> DataFrame:
-    """Per listed ticker: first and last bar time, bar count and missing market days."""
+    """Per listed ticker: first and last bar time, bar count and missing market days.
+
+    ``current`` needs only ``ticker`` and ``time``, one row per ticker-day.
+    """
     days = market_days(current)
     index = F.broadcast(market_day_index(days, current))
     spans = (current.groupBy("ticker")
              .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"),
                   F.count(F.lit(1)).alias("bars"),
                   F.sum(F.when(~F.dayofweek("time").isin(1, 7), 1).otherwise(0)).alias("_weekday_bars")))
-    hi = index.select(F.col("time").alias("last_time"), F.col("upto").alias("_hi"))
-    lo_prev = index.select(F.date_add("time", 1).alias("first_time"), F.col("upto").alias("_before"))
-    covered = (spans.join(hi, "last_time", "left").join(lo_prev, "first_time", "left"))
-    missing = F.col("_hi") - F.coalesce(F.col("_before"), F.lit(0)) - F.col("_weekday_bars")
+    last, first = index.alias("last"), index.alias("first")
+    covered = (spans.join(last, F.col("last_time") == F.col("last.time"), "left")
+               .join(first, F.col("first_time") == F.col("first.time"), "left"))
+    before_first = F.col("first.upto") - F.col("first.market")
+    missing = F.col("last.upto") - before_first - F.col("_weekday_bars")
     stats = covered.select("ticker", "first_time", "last_time", "bars", missing.alias("missing_days"))
     return (listing.select("ticker").join(stats, "ticker", "left")
             .select("ticker", "first_time", "last_time",
@@ -66,6 +83,8 @@ def ticker_coverage(current: DataFrame, listing: DataFrame) -> DataFrame:
 def missing_bar_days(current: DataFrame, listing: DataFrame) -> DataFrame:
     """Market days strictly inside a listed ticker's bar span without a bar.
 
+    ``current`` needs only ``ticker`` and ``time``, one row per ticker-day.
+
     Each ticker's span is expanded to calendar dates (linear in history),
     kept where the date is a market day (equi-join with the broadcast
     calendar), and bars present are removed with an anti join.

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.sources.tables import BAR_COLUMNS, FEED_COLUMNS
+from tickerflow.sources.tables import BAR_COLUMNS
 
 
 #: Tie-breaks after the latest landing and the greatest close.  Only the
@@ -52,16 +52,14 @@ def listed(frame: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def current_bars(feed: DataFrame) -> DataFrame:
-    """One current row per (ticker, time), all feed columns kept.
+    """One current row per (ticker, time), all input columns kept.
 
     Ties within a landing keep the greatest close (NULL lowest); exact
     repeats count once.
     """
     w = Window.partitionBy("ticker").orderBy(*_resolution_order(feed.columns))
     first_of_day = F.coalesce(F.lag("time").over(w) != F.col("time"), F.lit(True))
-    return (feed.withColumn("_first", first_of_day)
-            .where("_first")
-            .select(*[c for c in FEED_COLUMNS if c in feed.columns]))
+    return feed.withColumn("_first", first_of_day).where("_first").drop("_first")
 
 
 def history(feed: DataFrame, listing: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -6,29 +6,33 @@ rules; none needs the per-ticker time order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.operators.feed import current_bars
+
 from tickerflow.sources.tables import BAR_COLUMNS
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 
 
-def bar_revisions(feed: DataFrame, current: DataFrame) -> DataFrame:
+def bar_revisions(feed: DataFrame) -> DataFrame:
     """Ticker-days whose landings carry more than one distinct bar.
 
     ``versions`` counts distinct (open, high, low, close, volume) tuples with
     NULL equal to NULL (a struct compares that way), ``landings`` distinct
     ``landed_at`` values; ``current_close`` is the close of the current bar.
+
+    One pass: the version sets are windows over (ticker, time), which the
+    resolution's hash partitioning on ``ticker`` already satisfies, so the
+    feed is shuffled once.
     """
-    tuple_ = F.struct(*PRICE_COLUMNS, "volume")
-    revised = (feed.groupBy("ticker", "time")
-               .agg(F.count_distinct(tuple_).alias("versions"),
-                    F.count_distinct("landed_at").alias("landings"))
-               .where(F.col("versions") > 1))
-    return (revised.join(current.select("ticker", "time", F.col("close").alias("current_close")),
-                         ["ticker", "time"])
-            .select("ticker", "time", "versions", "landings", "current_close"))
+    day = Window.partitionBy("ticker", "time")
+    counted = (feed.repartition("ticker").withColumn("versions", F.size(F.collect_set(F.struct(*PRICE_COLUMNS, "volume")).over(day)))
+               .withColumn("landings", F.size(F.collect_set("landed_at").over(day))))
+    return (current_bars(counted.where(F.col("versions") > 1))
+            .select("ticker", "time", F.col("versions").cast("bigint").alias("versions"),
+                    F.col("landings").cast("bigint").alias("landings"), F.col("close").alias("current_close")))
 
 
 def _rule(name: str, cond) -> F.Column:

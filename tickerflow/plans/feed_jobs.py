@@ -55,8 +55,7 @@ def ingest_errors(spark: SparkSession, root: str, start=None, end=None) -> DataF
 
 def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    raw = tables.feed(spark, root)
-    return quality.bar_revisions(raw, feed_ops.current_bars(raw))
+    return quality.bar_revisions(tables.feed(spark, root))
 
 
 def bar_quality_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -67,14 +66,14 @@ def bar_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_coverage(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    current = feed_ops.current_bars(tables.feed(spark, root))
-    return calendar.ticker_coverage(current, tables.listing(spark, root))
+    days = calendar.bar_days(tables.read_table(spark, root, "daily_bars", ["ticker", "time"]))
+    return calendar.ticker_coverage(days, tables.listing(spark, root))
 
 
 def missing_bar_days(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
-    current = feed_ops.current_bars(tables.feed(spark, root))
-    return calendar.missing_bar_days(current, tables.listing(spark, root))
+    days = calendar.bar_days(tables.read_table(spark, root, "daily_bars", ["ticker", "time"]))
+    return calendar.missing_bar_days(days, tables.listing(spark, root))
 
 
 def late_day_files(spark: SparkSession, root: str) -> DataFrame:
