@@ -108,9 +108,11 @@ def volume_spikes(history: DataFrame, n: int = 20, factor: float = 3.0) -> DataF
     """Bars whose volume exceeds ``factor`` times the mean volume of the ``n`` bars before.
 
     The mean skips NULL volumes; bars without earlier volumes are never spikes.
+    ``ratio`` is NULL where the trailing mean is zero (any traded volume then
+    counts as a spike).
     """
     prior = by_ticker_in_time().rowsBetween(-n, -1)
     return (history.withColumn("avg_volume", F.avg("volume").over(prior))
             .where(F.col("avg_volume").isNotNull() & (F.col("volume") > F.col("avg_volume") * F.lit(float(factor))))
             .select("ticker", "time", "volume", "avg_volume",
-                    (F.col("volume") / F.col("avg_volume")).alias("ratio")))
+                    F.try_divide(F.col("volume"), F.col("avg_volume")).alias("ratio")))
