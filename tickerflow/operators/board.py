@@ -77,3 +77,33 @@ def cooled_alerts(board: DataFrame, watchlist: DataFrame, threshold: float = 10.
             .select("ticker", "hour_start", F.col("_f.poll_id").alias("poll_id"), F.col("_f.time").alias("time"),
                     F.col("_f.price").alias("price"), F.col("_f.expected_price").alias("expected_price"),
                     F.col("_f.pct_drop").alias("pct_drop"), F.col("_f.message").alias("message"), "alerts"))
+
+
+def last_board_prices(board: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per watched ticker and local day, the last priced board row of the day.
+
+    ``ticker, day, board_time, board_price``: the latest ``polled_at`` wins,
+    ties by the greatest poll id; halted rows (NULL price) are skipped.  A
+    ``max`` over a struct combines map-side, so a heavily polled ticker is
+    reduced inside each map task before its shuffle.
+    """
+    priced = (board.where(F.col("price").isNotNull())
+              .join(watchlist.select("ticker"), "ticker", "left_semi"))
+    last = F.max(F.struct("polled_at", "poll_id", "price")).alias("_l")
+    return (priced.groupBy("ticker", F.to_date(local_stamp(F.col("polled_at"))).alias("day")).agg(last)
+            .select("ticker", "day", local_stamp(F.col("_l.polled_at")).alias("board_time"),
+                    F.col("_l.price").alias("board_price")))
+
+
+def board_close_gaps(last_prices: DataFrame, closes: DataFrame) -> DataFrame:
+    """The gap between each day's last board price and that day's close.
+
+    ``closes`` holds ``ticker, time, close`` (one current bar per ticker-day).
+    ``gap_pct = (board_price - close) / close * 100``; NULL when the day has no
+    bar or a zero close, so days the feed lacks stay visible.
+    """
+    day_closes = closes.select("ticker", F.col("time").alias("day"), "close")
+    gap = F.try_divide((F.col("board_price") - F.col("close")).cast("double"),
+                       F.col("close").cast("double")) * F.lit(100.0)
+    return (last_prices.join(day_closes, ["ticker", "day"], "left")
+            .select("ticker", "day", "board_time", "board_price", "close", gap.alias("gap_pct")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import board as board_ops
+from tickerflow.operators import feed as feed_ops
 from tickerflow.operators import quotes as q
 from tickerflow.session import prepare
 from tickerflow.sources import tables
@@ -119,3 +120,19 @@ def publish_board_quotes_batch(spark: SparkSession, root: str) -> DataFrame:
 def cooled_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Board drop alerts, one per ticker and local hour."""
     return board_ops.cooled_alerts(_board(spark, root), tables.watchlist(spark, root))
+
+
+def watchlist_price_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Per watched ticker and local day, the last board price against the day's close.
+
+    A stale or mistyped expected price shows up as a board price that keeps
+    drifting from the official close.  Only the feed rows of ticker-days the
+    board saw are resolved: resolution is per ticker-day, so the semi join on
+    ``(ticker, time)`` commutes with it and narrows the feed before its
+    exchange.
+    """
+    last = board_ops.last_board_prices(_board(spark, root), tables.watchlist(spark, root))
+    keys = last.select("ticker", F.col("day").alias("time"))
+    rows = tables.feed(spark, root).join(keys, ["ticker", "time"], "left_semi")
+    closes = feed_ops.history(rows, tables.listing(spark, root), ["close"])
+    return board_ops.board_close_gaps(last, closes)
