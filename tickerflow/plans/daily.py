@@ -32,7 +32,7 @@ SCREEN_SCHEMA = "ticker STRING, close BIGINT, date STRING, ma5 DOUBLE"
 
 def write_history(bars: DataFrame, path: str) -> None:
     """Write bars into the history table, replacing only the days they cover."""
-    sinks.write_table(bars.select(*BAR_COLUMNS).withColumn("day", F.col("time")).repartition("day"),
+    sinks.write_table(sinks.by_day(bars.select(*BAR_COLUMNS).withColumn("day", F.col("time"))),
                       path, mode="overwrite", partition_by=["day"])
 
 
