@@ -116,3 +116,28 @@ def test_late_quotes_lag(spark, limit):
         "message_id BIGINT, ticker STRING, price BIGINT, time TIMESTAMP_NTZ, publish_time TIMESTAMP")
     got = q.late_quotes(quotes, limit).collect()
     assert [r.lag_seconds for r in got] == ([600] if limit == 0 else [])
+
+
+def test_board_close_gaps(spark):
+    board_schema = "poll_id BIGINT, polled_at TIMESTAMP, ticker STRING, price BIGINT"
+    rows = [
+        (1, dt.datetime(2024, 4, 1, 3, 0, 1), "VIX", 100),
+        (2, dt.datetime(2024, 4, 1, 8, 0, 1), "VIX", 110),    # last priced poll of the local day
+        (3, dt.datetime(2024, 4, 1, 8, 0, 2), "VIX", None),   # halted: skipped
+        (4, dt.datetime(2024, 4, 1, 17, 30, 0), "VIX", 120),  # 00:30 local on 2024-04-02
+        (5, dt.datetime(2024, 4, 1, 8, 0, 1), "ZZZ", 5),      # not watched
+        (6, dt.datetime(2024, 4, 1, 8, 0, 1), "SSI", 50),
+    ]
+    board_rows = spark.createDataFrame(rows, board_schema)
+    watch = spark.createDataFrame([("VIX", 100), ("SSI", 40)], WATCH_SCHEMA)
+    closes = spark.createDataFrame(
+        [("VIX", dt.date(2024, 4, 1), 100), ("SSI", dt.date(2024, 4, 1), 0), ("ZZZ", dt.date(2024, 4, 1), 5)],
+        "ticker STRING, time DATE, close BIGINT")
+    last = board.last_board_prices(board_rows, watch)
+    got = {(r.ticker, r.day): (r.board_time, r.board_price, r.close, r.gap_pct)
+           for r in board.board_close_gaps(last, closes).collect()}
+    assert got == {
+        ("VIX", dt.date(2024, 4, 1)): (dt.datetime(2024, 4, 1, 15, 0, 1), 110, 100, 10.0),
+        ("VIX", dt.date(2024, 4, 2)): (dt.datetime(2024, 4, 2, 0, 30, 0), 120, None, None),
+        ("SSI", dt.date(2024, 4, 1)): (dt.datetime(2024, 4, 1, 15, 0, 1), 50, 0, None),
+    }
