@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bars, d, rows_of
-from tickerflow.operators import indicators, screens
+from tickerflow.operators import indicators, market, screens
 
 CASES = {
     "ONE": [("01-02", 1000)],
@@ -130,3 +130,20 @@ def test_volume_spikes(spark):
     hist = spark.createDataFrame(rows, "time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, ticker STRING")
     got = [(r.time, r.volume) for r in indicators.volume_spikes(hist, n=3, factor=3.0).orderBy("time").collect()]
     assert got == [(d("2023-01-05"), 31), (d("2023-01-07"), 100)]
+
+
+def test_top_movers_rank_by_size_and_skip_flat_days(spark):
+    hist = bars(spark, {"A": [("01-02", 100), ("01-03", 110)], "B": [("01-02", 100), ("01-03", 110)],
+                        "C": [("01-02", 100), ("01-03", 105)], "F": [("01-02", 100), ("01-03", 100)],
+                        "L": [("01-02", 100), ("01-03", 80)], "Z": [("01-02", 0), ("01-03", 5)]})
+    got = [(r.side, r.rank, r.ticker) for r in market.top_movers(hist, k=2).orderBy("side", "rank").collect()]
+    assert got == [("gainer", 1, "A"), ("gainer", 2, "B"), ("loser", 1, "L")]
+
+
+def test_return_volatility_waits_for_a_full_frame(spark):
+    hist = bars(spark, {"V": [("01-02", 100), ("01-03", 110), ("01-04", 99), ("01-05", None), ("01-06", 99)]})
+    got = {r.time: r.volatility for r in indicators.return_volatility(hist, n=2).collect()}
+    assert got[d("2023-01-03")] is None
+    assert got[d("2023-01-04")] == pytest.approx(((0.1 - (-0.1)) ** 2 / 2) ** 0.5)
+    assert got[d("2023-01-05")] is None
+    assert got[d("2023-01-06")] is None

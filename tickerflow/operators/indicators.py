@@ -116,3 +116,20 @@ def volume_spikes(history: DataFrame, n: int = 20, factor: float = 3.0) -> DataF
             .where(F.col("avg_volume").isNotNull() & (F.col("volume") > F.col("avg_volume") * F.lit(float(factor))))
             .select("ticker", "time", "volume", "avg_volume",
                     F.try_divide(F.col("volume"), F.col("avg_volume")).alias("ratio")))
+
+
+def return_volatility(history: DataFrame, n: int = 20) -> DataFrame:
+    """Sample standard deviation of each ticker's last ``n`` daily returns.
+
+    One row per bar but each ticker's first, as :func:`daily_returns` gives
+    them; ``volatility`` is NULL until ``n`` non-NULL returns fill the frame.
+    The frame is a further window over the same ticker partitioning and time
+    order, so it adds no exchange.
+    """
+    if n < 2:
+        raise ValueError("n must be at least two returns")
+    frame = by_ticker_in_time().rowsBetween(-(n - 1), 0)
+    rets = daily_returns(history)
+    return (rets.withColumn("_n", F.count("ret").over(frame))
+            .withColumn("_sd", F.stddev_samp("ret").over(frame))
+            .select("ticker", "time", "ret", F.when(F.col("_n") == n, F.col("_sd")).alias("volatility")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.operators.indicators import daily_returns, with_prev_close
@@ -59,3 +59,21 @@ def return_quantiles(history: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
             .agg(F.count(F.lit(1)).alias("tickers"), q.alias("_q"))
             .select("time", "tickers", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
                     F.col("_q")[2].alias("q75")))
+
+
+def top_movers(history: DataFrame, k: int = 5) -> DataFrame:
+    """Per bar time, the ``k`` biggest gainers and the ``k`` biggest losers.
+
+    ``side`` is ``gainer`` (return above zero) or ``loser`` (below zero);
+    ``rank`` orders by the size of the move, ties by ticker.  The rank filter
+    lets Spark cut each map partition to its own top ``k`` per day and side
+    before the exchange, so the shuffle carries at most ``k`` rows per day,
+    side and map task however many tickers trade.
+    """
+    rets = daily_returns(history).where(F.col("ret").isNotNull() & (F.col("ret") != 0))
+    side = F.when(F.col("ret") > 0, F.lit("gainer")).otherwise(F.lit("loser"))
+    order = Window.partitionBy("time", "side").orderBy(F.abs("ret").desc(), F.col("ticker").asc())
+    return (rets.withColumn("side", side)
+            .withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k)
+            .select("time", "side", F.col("rank").cast("int").alias("rank"), "ticker", "prev_close", "close", "ret"))

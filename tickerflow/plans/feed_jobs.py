@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.operators import calendar, feed as feed_ops, market, quality, replay
+from tickerflow.operators import calendar, feed as feed_ops, indicators, market, quality, replay
 from tickerflow.plans.screening import SCREEN_INPUT, load_history
 from tickerflow.session import prepare
 from tickerflow.sources import tables
@@ -102,3 +102,13 @@ def stability_screen_replay(spark: SparkSession, root: str, start=None, end=None
 
 def stable_growth_backtest(spark: SparkSession, root: str) -> DataFrame:
     return replay.stable_growth_backtest(load_history(spark, root, columns=SCREEN_INPUT))
+
+
+def top_movers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """The day's ``k`` biggest gainers and losers by close-to-close return, every day."""
+    return market.top_movers(load_history(spark, root, columns=SCREEN_INPUT), k)
+
+
+def return_volatility(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Rolling ``n``-bar volatility of every listed ticker's daily returns."""
+    return indicators.return_volatility(load_history(spark, root, columns=SCREEN_INPUT), n)
