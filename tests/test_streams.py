@@ -109,3 +109,33 @@ def test_append_bar_files_quarantines_over_budget(spark, scratch):
     assert [(r.ticker, r.file_id) for r in spark.read.parquet(f"{scratch}/bars").collect()] == [("A", 1)]
     assert [(r.file_id, r.bad) for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [(2, 51)]
     assert os.path.isdir(f"{scratch}/_ck")
+
+
+def test_snapshots_merge_day_by_day_and_survive_restarts(spark, scratch):
+    from tickerflow.sources.versioned import DayVersionedTable
+
+    src, table, ck = f"{scratch}/topic", f"{scratch}/snapshots", f"{scratch}/_ck"
+    t = dt.datetime(2024, 1, 2, 3, 0)
+    first = [(1, t, "A", payload("A", 10, "2024-01-02 10:05:00")),
+             (2, t, "A", payload("A", 11, "2024-01-03 11:00:00")),
+             (3, t, "B", payload("B", 20, "2024-01-02 10:00:00")),
+             (4, t, "B", payload("B", 21, "2024-01-06 10:00:00"))]  # a Saturday: outside the session
+    drop_messages(spark, src, first)
+
+    def run():
+        drain(topic.upsert_snapshots(streams.parquet_stream(spark, src, MSG_SCHEMA), table, ck))
+        rows = DayVersionedTable(table).read(spark, topic.SNAPSHOT_SCHEMA).collect()
+        return sorted((r.ticker, r.hour_start, r.time, r.price) for r in rows)
+
+    h = dt.datetime
+    assert run() == [("A", h(2024, 1, 2, 10), h(2024, 1, 2, 10, 5), 10), ("A", h(2024, 1, 3, 11), h(2024, 1, 3, 11), 11),
+                     ("B", h(2024, 1, 2, 10), h(2024, 1, 2, 10), 20)]
+    # a late, earlier quote for 2 January replaces that hour's snapshot; 3 January is not rewritten
+    drop_messages(spark, src, [(5, t, "A", payload("A", 9, "2024-01-02 10:01:00")),
+                               (1, t, "A", payload("A", 10, "2024-01-02 10:05:00"))])
+    expected = [("A", h(2024, 1, 2, 10), h(2024, 1, 2, 10, 1), 9), ("A", h(2024, 1, 3, 11), h(2024, 1, 3, 11), 11),
+                ("B", h(2024, 1, 2, 10), h(2024, 1, 2, 10), 20)]
+    assert run() == expected
+    assert run() == expected
+    versions = dict(DayVersionedTable(table).current_days(spark))
+    assert versions[dt.date(2024, 1, 3)] < versions[dt.date(2024, 1, 2)]

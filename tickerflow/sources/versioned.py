@@ -54,3 +54,74 @@ class VersionedTable:
         version = 0 if current is None else current + 1
         self.replace(df, version)
         return version
+
+
+class DayVersionedTable:
+    """A table replaced day by day: ``v=<n>/day=<date>`` folders and a commit log.
+
+    A write of version ``n`` holds only the days it replaces, written under
+    ``v=<n>`` partitioned by ``day``; it becomes current when its ``(version,
+    day)`` rows are appended to ``_commits``.  A reader takes, per day, the
+    greatest committed version.  So a merge touches only the days a batch
+    brings, readers never see a half-written day, and a rerun of an
+    uncommitted version overwrites its own folder.  The commit log has one
+    row per day and version; the day list read from it is bounded by the
+    calendar.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/_commits"
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version:012d}"
+
+    def _log(self, spark: SparkSession) -> DataFrame | None:
+        try:
+            return spark.read.schema("version BIGINT, day DATE").parquet(self.log_path)
+        except AnalysisException:
+            return None
+
+    def latest_version(self, spark: SparkSession) -> int | None:
+        log = self._log(spark)
+        return None if log is None else log.agg(F.max("version")).first()[0]
+
+    def current_days(self, spark: SparkSession, days=None) -> list[tuple]:
+        """``(day, version)`` of the current version of every day (or of ``days``)."""
+        log = self._log(spark)
+        if log is None:
+            return []
+        if days is not None:
+            log = log.where(F.col("day").isin(list(days)))
+        return [(r.day, r.version) for r in log.groupBy("day").agg(F.max("version").alias("version")).collect()]
+
+    def read(self, spark: SparkSession, schema: str, days=None) -> DataFrame:
+        """Committed rows (of ``days`` only, if given) with a ``day DATE`` column."""
+        current = self.current_days(spark, days)
+        if not current:
+            return spark.createDataFrame([], f"{schema}, day DATE")
+        paths = [f"{self.version_path(v)}/day={d.isoformat()}" for d, v in current]
+        return (spark.read.schema(f"{schema}, v BIGINT, day DATE").option("basePath", self.path)
+                .parquet(*paths).drop("v"))
+
+    def replace_days(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` (with a ``day`` column) as ``version`` of the days it holds, and commit.
+
+        A version at or below the latest committed one is a replay and is
+        skipped.
+        """
+        spark = df.sparkSession
+        latest = self.latest_version(spark)
+        if latest is not None and latest >= version:
+            return
+        staged = df.persist()
+        days = [r.day for r in staged.select("day").distinct().collect()]
+        if days:
+            (staged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+             .parquet(self.version_path(version)))
+            (spark.createDataFrame([(int(version), d) for d in days], "version BIGINT, day DATE")
+             .coalesce(1).write.mode("append").parquet(self.log_path))
+        staged.unpersist()

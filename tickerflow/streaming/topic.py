@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.operators import quotes as q
-from tickerflow.sources.versioned import VersionedTable
+from tickerflow.sources.versioned import DayVersionedTable, VersionedTable
 from tickerflow.streaming.runner import batch_folder, start_batches, start_files
 
 #: How long after its publish time a redelivered copy is still recognised.
@@ -98,17 +98,27 @@ def upsert_latest(messages: DataFrame, table: str, checkpoint: str, available_no
 def upsert_snapshots(messages: DataFrame, table: str, checkpoint: str,
                      hours: tuple[int, int] = (10, 15), available_now: bool = True,
                      spread: bool = False) -> StreamingQuery:
-    """Keep ``table`` holding the first quote of every ticker and session hour."""
-    target = VersionedTable(table)
+    """Keep ``table`` holding the first quote of every ticker and session hour.
+
+    The table is replaced day by day (:class:`DayVersionedTable`): a batch
+    merges only with the stored rows of the local days it brings quotes for,
+    so its cost follows the batch, not the table.  The merge keeps the
+    earliest (time, price) per ticker and hour, so late quotes of any age
+    still count, and replays are idempotent.
+    """
+    target = DayVersionedTable(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = q.hourly_snapshots(batch, hours)
-        current = target.read(spark, SNAPSHOT_SCHEMA)
+        fresh = q.hourly_snapshots(batch, hours).withColumn("day", F.to_date("hour_start")).persist()
+        days = [r.day for r in fresh.select("day").distinct().collect()]
+        current = target.read(spark, SNAPSHOT_SCHEMA, days)
         both = current.unionByName(fresh)
         first = F.min(F.struct("time", "price")).alias("_f")
-        merged = (both.groupBy("ticker", "hour_start").agg(first)
-                  .select("ticker", "hour_start", F.col("_f.time").alias("time"), F.col("_f.price").alias("price")))
-        target.replace(merged, batch_id)
+        merged = (both.groupBy("ticker", "hour_start", "day").agg(first)
+                  .select("ticker", "hour_start", F.col("_f.time").alias("time"), F.col("_f.price").alias("price"),
+                          "day"))
+        target.replace_days(merged, batch_id)
+        fresh.unpersist()
 
     return start_batches(_good_quotes(messages, spread), handle, checkpoint, available_now, "hourly_snapshots")
