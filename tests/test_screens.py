@@ -147,3 +147,21 @@ def test_return_volatility_waits_for_a_full_frame(spark):
     assert got[d("2023-01-04")] == pytest.approx(((0.1 - (-0.1)) ** 2 / 2) ** 0.5)
     assert got[d("2023-01-05")] is None
     assert got[d("2023-01-06")] is None
+
+
+def test_merge_landing_keeps_the_latest_landing(spark):
+    import datetime as dt
+
+    from tickerflow.operators import feed as feed_ops
+
+    schema = ("time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, ticker STRING, "
+              "source_file STRING, landed_at TIMESTAMP")
+    day, other = d("2024-01-02"), d("2024-01-03")
+    early, late = dt.datetime(2024, 1, 2, 12), dt.datetime(2024, 1, 4, 12)
+    current = spark.createDataFrame([(day, 1, 1, 1, 10, 5, "A", "f", late), (other, 1, 1, 1, 20, 5, "A", "g", early)],
+                                    schema)
+    arriving = spark.createDataFrame([(day, 1, 1, 1, 99, 5, "A", "f", early),       # older landing: ignored
+                                      (other, 1, 1, 1, 21, 5, "A", "g", late),      # rerun revises the close
+                                      (other, 1, 1, 1, 21, 5, "A", "g", late)], schema)
+    got = {(r.time, r.close) for r in feed_ops.merge_landing(current, arriving).collect()}
+    assert got == {(day, 10), (other, 21)}

@@ -137,5 +137,5 @@ def test_snapshots_merge_day_by_day_and_survive_restarts(spark, scratch):
                 ("B", h(2024, 1, 2, 10), h(2024, 1, 2, 10), 20)]
     assert run() == expected
     assert run() == expected
-    versions = dict(DayVersionedTable(table).current_days(spark))
+    versions = dict(DayVersionedTable(table).current_parts(spark))
     assert versions[dt.date(2024, 1, 3)] < versions[dt.date(2024, 1, 2)]

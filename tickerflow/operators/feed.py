@@ -62,6 +62,17 @@ def current_bars(feed: DataFrame) -> DataFrame:
     return feed.withColumn("_first", first_of_day).where("_first").drop("_first")
 
 
+def merge_landing(current: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Current bars once the feed rows ``arriving`` land on top of ``current``.
+
+    Resolution keeps the greatest row of each (ticker, time) under one
+    order, so resolving the union of the current bars and the new rows
+    equals resolving every landing ever made: a later landing replaces the
+    bar it revises and an earlier or equal one changes nothing.
+    """
+    return current_bars(current.unionByName(arriving.select(*current.columns)))
+
+
 def history(feed: DataFrame, listing: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Current bars of listed tickers: the bar history every screen reads.
 

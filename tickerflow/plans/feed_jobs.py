@@ -2,19 +2,54 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import calendar, feed as feed_ops, indicators, market, quality, replay
 from tickerflow.plans.screening import SCREEN_INPUT, load_history
-from tickerflow.session import prepare
+from tickerflow.session import prepare, run_folder
 from tickerflow.sources import tables
+from tickerflow.sources.versioned import DayVersionedTable
+
+
+FEED_SCHEMA = ("time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, ticker STRING, "
+               "source_file STRING, landed_at TIMESTAMP")
+
+
+def merge_into_bar_table(table: DayVersionedTable, arriving: DataFrame, version: int) -> None:
+    """Merge landed feed rows into a bar table kept by calendar month.
+
+    Only the months the rows touch are read, resolved with the new rows and
+    written as ``version`` of those months; the rest of the table is left
+    as it is.
+    """
+    spark = arriving.sparkSession
+    month = F.trunc("time", "month")
+    months = [r[0] for r in arriving.select(month).distinct().collect()]
+    existing = table.read(spark, FEED_SCHEMA, months).drop(table.column)
+    merged = feed_ops.merge_landing(existing, arriving).withColumn(table.column, month)
+    table.replace_parts(merged, version)
 
 
 def current_bars(spark: SparkSession, root: str) -> DataFrame:
-    """One current bar per ticker-day, listed or not, with its landing columns."""
+    """One current bar per ticker-day, listed or not, with its landing columns.
+
+    Runs the way the bar table is kept: the table is built from the landings
+    before the latest landing day, then that day's landings are merged in,
+    replacing every bar they revise; the table read back is the result.
+    """
     prepare(spark)
-    return feed_ops.current_bars(tables.feed(spark, root))
+    feed = tables.feed(spark, root)
+    landed_on = F.to_date("landed_at")
+    last_day = feed.agg(F.max(landed_on)).first()[0]
+    if last_day is None:
+        return feed_ops.current_bars(feed)
+    table = DayVersionedTable(os.path.join(run_folder(spark, "current-bars"), "bars"), column="month")
+    merge_into_bar_table(table, feed.where(landed_on < F.lit(last_day)), 0)
+    merge_into_bar_table(table, feed.where(landed_on == F.lit(last_day)), 1)
+    return table.read(spark, FEED_SCHEMA).drop(table.column)
 
 
 def listed_bars(spark: SparkSession, root: str) -> DataFrame:

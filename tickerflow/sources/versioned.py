@@ -57,20 +57,23 @@ class VersionedTable:
 
 
 class DayVersionedTable:
-    """A table replaced day by day: ``v=<n>/day=<date>`` folders and a commit log.
-
-    A write of version ``n`` holds only the days it replaces, written under
-    ``v=<n>`` partitioned by ``day``; it becomes current when its ``(version,
-    day)`` rows are appended to ``_commits``.  A reader takes, per day, the
-    greatest committed version.  So a merge touches only the days a batch
-    brings, readers never see a half-written day, and a rerun of an
+    """A table replaced date partition by date partition, with a commit log.
+
+    Rows carry a DATE partition column (``column``, by default ``day``; a
+    month start works as well).  A write of version ``n`` holds only the
+    partitions it replaces, written under ``v=<n>`` partitioned by that
+    column; it becomes current when its ``(version, partition)`` rows are
+    appended to ``_commits``.  A reader takes, per partition, the greatest
+    committed version.  So a merge touches only the partitions a batch
+    brings, readers never see a half-written partition, and a rerun of an
     uncommitted version overwrites its own folder.  The commit log has one
-    row per day and version; the day list read from it is bounded by the
-    calendar.
+    row per partition and version; the partition list read from it is
+    bounded by the calendar.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, column: str = "day"):
         self.path = path.rstrip("/")
+        self.column = column
 
     @property
     def log_path(self) -> str:
@@ -81,7 +84,7 @@ class DayVersionedTable:
 
     def _log(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.schema("version BIGINT, day DATE").parquet(self.log_path)
+            return spark.read.schema("version BIGINT, part DATE").parquet(self.log_path)
         except AnalysisException:
             return None
 
@@ -89,26 +92,27 @@ class DayVersionedTable:
         log = self._log(spark)
         return None if log is None else log.agg(F.max("version")).first()[0]
 
-    def current_days(self, spark: SparkSession, days=None) -> list[tuple]:
-        """``(day, version)`` of the current version of every day (or of ``days``)."""
+    def current_parts(self, spark: SparkSession, parts=None) -> list[tuple]:
+        """``(partition, version)`` of the current version of every partition (or of ``parts``)."""
         log = self._log(spark)
         if log is None:
             return []
-        if days is not None:
-            log = log.where(F.col("day").isin(list(days)))
-        return [(r.day, r.version) for r in log.groupBy("day").agg(F.max("version").alias("version")).collect()]
-
-    def read(self, spark: SparkSession, schema: str, days=None) -> DataFrame:
-        """Committed rows (of ``days`` only, if given) with a ``day DATE`` column."""
-        current = self.current_days(spark, days)
+        if parts is not None:
+            log = log.where(F.col("part").isin(list(parts)))
+        return [(r.part, r.version) for r in log.groupBy("part").agg(F.max("version").alias("version")).collect()]
+
+    def read(self, spark: SparkSession, schema: str, parts=None) -> DataFrame:
+        """Committed rows (of partitions ``parts`` only, if given), with the partition column."""
+        current = self.current_parts(spark, parts)
+        full = f"{schema}, {self.column} DATE"
         if not current:
-            return spark.createDataFrame([], f"{schema}, day DATE")
-        paths = [f"{self.version_path(v)}/day={d.isoformat()}" for d, v in current]
-        return (spark.read.schema(f"{schema}, v BIGINT, day DATE").option("basePath", self.path)
+            return spark.createDataFrame([], full)
+        paths = [f"{self.version_path(v)}/{self.column}={d.isoformat()}" for d, v in current]
+        return (spark.read.schema(f"{full}, v BIGINT").option("basePath", self.path)
                 .parquet(*paths).drop("v"))
 
-    def replace_days(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` (with a ``day`` column) as ``version`` of the days it holds, and commit.
+    def replace_parts(self, df: DataFrame, version: int) -> None:
+        """Write ``df`` as ``version`` of the partitions it holds, and commit.
 
         A version at or below the latest committed one is a replay and is
         skipped.
@@ -118,10 +122,10 @@ class DayVersionedTable:
         if latest is not None and latest >= version:
             return
         staged = df.persist()
-        days = [r.day for r in staged.select("day").distinct().collect()]
-        if days:
-            (staged.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
+        parts = [r[0] for r in staged.select(self.column).distinct().collect()]
+        if parts:
+            (staged.hint("rebalance", self.column).write.mode("overwrite").partitionBy(self.column)
              .parquet(self.version_path(version)))
-            (spark.createDataFrame([(int(version), d) for d in days], "version BIGINT, day DATE")
+            (spark.createDataFrame([(int(version), d) for d in parts], "version BIGINT, part DATE")
              .coalesce(1).write.mode("append").parquet(self.log_path))
         staged.unpersist()
