@@ -30,7 +30,7 @@ def merge_into_bar_table(table: DayVersionedTable, arriving: DataFrame, version:
     months = [r[0] for r in arriving.select(month).distinct().collect()]
     existing = table.read(spark, FEED_SCHEMA, months).drop(table.column)
     merged = feed_ops.merge_landing(existing, arriving).withColumn(table.column, month)
-    table.replace_parts(merged, version)
+    table.replace_parts(merged, version, months)
 
 
 def current_bars(spark: SparkSession, root: str) -> DataFrame:

@@ -111,21 +111,25 @@ class DayVersionedTable:
         return (spark.read.schema(f"{full}, v BIGINT").option("basePath", self.path)
                 .parquet(*paths).drop("v"))
 
-    def replace_parts(self, df: DataFrame, version: int) -> None:
+    def replace_parts(self, df: DataFrame, version: int, parts=None) -> None:
         """Write ``df`` as ``version`` of the partitions it holds, and commit.
 
-        A version at or below the latest committed one is a replay and is
+        ``parts`` lists those partitions when the caller knows them already;
+        otherwise they are read from ``df`` (kept cached for the write).  A
+        version at or below the latest committed one is a replay and is
         skipped.
         """
         spark = df.sparkSession
         latest = self.latest_version(spark)
         if latest is not None and latest >= version:
             return
-        staged = df.persist()
-        parts = [r[0] for r in staged.select(self.column).distinct().collect()]
+        staged = df if parts is not None else df.persist()
+        if parts is None:
+            parts = [r[0] for r in staged.select(self.column).distinct().collect()]
         if parts:
             (staged.hint("rebalance", self.column).write.mode("overwrite").partitionBy(self.column)
              .parquet(self.version_path(version)))
             (spark.createDataFrame([(int(version), d) for d in parts], "version BIGINT, part DATE")
              .coalesce(1).write.mode("append").parquet(self.log_path))
-        staged.unpersist()
+        if staged is not df:
+            staged.unpersist()

@@ -118,7 +118,7 @@ def upsert_snapshots(messages: DataFrame, table: str, checkpoint: str,
         merged = (both.groupBy("ticker", "hour_start", "day").agg(first)
                   .select("ticker", "hour_start", F.col("_f.time").alias("time"), F.col("_f.price").alias("price"),
                           "day"))
-        target.replace_parts(merged, batch_id)
+        target.replace_parts(merged, batch_id, days)
         fresh.unpersist()
 
     return start_batches(_good_quotes(messages, spread), handle, checkpoint, available_now, "hourly_snapshots")
