@@ -42,13 +42,14 @@ def current_bars(spark: SparkSession, root: str) -> DataFrame:
     """
     prepare(spark)
     feed = tables.feed(spark, root)
-    landed_on = F.to_date("landed_at")
-    last_day = feed.agg(F.max(landed_on)).first()[0]
+    last_day = feed.agg(F.date_trunc("day", F.max("landed_at"))).first()[0]
     if last_day is None:
         return feed_ops.current_bars(feed)
+    # plain comparisons on landed_at reach the Parquet scan as pushed filters
+    cut = F.lit(last_day).cast("timestamp")
     table = DayVersionedTable(os.path.join(run_folder(spark, "current-bars"), "bars"), column="month")
-    merge_into_bar_table(table, feed.where(landed_on < F.lit(last_day)), 0)
-    merge_into_bar_table(table, feed.where(landed_on == F.lit(last_day)), 1)
+    merge_into_bar_table(table, feed.where(F.col("landed_at") < cut), 0)
+    merge_into_bar_table(table, feed.where(F.col("landed_at") >= cut), 1)
     return table.read(spark, FEED_SCHEMA).drop(table.column)
 
 
