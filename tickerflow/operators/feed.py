@@ -6,14 +6,15 @@ repeat exactly and files can land days late.  The *current* bar of a
 ticker-day is the row of its latest landing; among rows of that landing the
 greatest close wins, NULL lowest.
 
-Physical plan: everything downstream (previous close, moving averages,
-screens) is per ticker in time order, so resolution is a window partitioned
-by ``ticker`` alone, ordered by ``time, landed_at DESC, close DESC``.  One
-hash exchange on ``ticker`` and one sort then serve the resolution *and*
-every later per-ticker window: Spark sees the required ordering
-``(ticker, time)`` is a prefix of the existing one and adds neither a shuffle
-nor a sort.  A ticker holds at most one bar per trading day, so a partition
-key is bounded by the calendar (about 250 rows a year), not by data volume.
+Physical plan: resolution is an aggregate by ``(ticker, time)`` that keeps
+the greatest row under the resolution order (``max`` over a struct led by
+``landed_at`` and ``close``).  It combines map-side, so exact repeats and
+reruns of a ticker-day collapse inside each map task before the exchange:
+a group of copies, however large, sends at most one row per map task.
+Everything downstream (previous close, moving averages, screens) is per
+ticker in time order; those windows share one exchange on ``ticker`` and one
+sort, and see exactly one row per ticker-day, so a window partition is
+bounded by the calendar (about 250 rows a year), not by data volume.
 """
 
 from __future__ import annotations
@@ -29,10 +30,15 @@ from tickerflow.sources.tables import BAR_COLUMNS
 _TIE_BREAKS = ["open", "high", "low", "volume", "source_file"]
 
 
-def _resolution_order(columns: list[str]) -> list[Column]:
-    """Order that puts the current row first within each (ticker, time)."""
-    order = [F.col("time").asc(), F.col("landed_at").desc(), F.col("close").desc_nulls_last()]
-    return order + [F.col(c).desc_nulls_last() for c in _TIE_BREAKS if c in columns]
+def resolution_key(columns: list[str]) -> list[str]:
+    """Columns in the order that decides the current row: greatest first, NULL lowest.
+
+    The latest ``landed_at`` wins, then the greatest ``close``, then the
+    tie-breaks; any other column follows, so the choice never depends on
+    input order.
+    """
+    lead = [c for c in ["landed_at", "close", *_TIE_BREAKS] if c in columns]
+    return lead + [c for c in columns if c not in lead and c not in ("ticker", "time")]
 
 
 def by_ticker_in_time() -> Window:
@@ -55,11 +61,13 @@ def current_bars(feed: DataFrame) -> DataFrame:
     """One current row per (ticker, time), all input columns kept.
 
     Ties within a landing keep the greatest close (NULL lowest); exact
-    repeats count once.
+    repeats count once.  ``max`` over a struct orders NULL below every value,
+    which is the "NULL lowest" rule for every field at once.
     """
-    w = Window.partitionBy("ticker").orderBy(*_resolution_order(feed.columns))
-    first_of_day = F.coalesce(F.lag("time").over(w) != F.col("time"), F.lit(True))
-    return feed.withColumn("_first", first_of_day).where("_first").drop("_first")
+    key = resolution_key(feed.columns)
+    best = F.max(F.struct(*[F.col(c) for c in key])).alias("_best")
+    return (feed.groupBy("ticker", "time").agg(best)
+            .select(*[F.col(c) if c in ("ticker", "time") else F.col(f"_best.{c}").alias(c) for c in feed.columns]))
 
 
 def merge_landing(current: DataFrame, arriving: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ rules; none needs the per-ticker time order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickerflow.operators.feed import current_bars
+from tickerflow.operators.feed import resolution_key
 
 from tickerflow.sources.tables import BAR_COLUMNS
 
@@ -23,16 +23,18 @@ def bar_revisions(feed: DataFrame) -> DataFrame:
     NULL equal to NULL (a struct compares that way), ``landings`` distinct
     ``landed_at`` values; ``current_close`` is the close of the current bar.
 
-    One pass: the version sets are windows over (ticker, time), which the
-    resolution's hash partitioning on ``ticker`` already satisfies, so the
-    feed is shuffled once.
+    One aggregate by (ticker, time): the version and landing sets and the
+    current row (:func:`current_bars`' struct maximum) all combine
+    map-side, so repeated copies collapse before the exchange.
     """
-    day = Window.partitionBy("ticker", "time")
-    counted = (feed.repartition("ticker").withColumn("versions", F.size(F.collect_set(F.struct(*PRICE_COLUMNS, "volume")).over(day)))
-               .withColumn("landings", F.size(F.collect_set("landed_at").over(day))))
-    return (current_bars(counted.where(F.col("versions") > 1))
+    key = resolution_key(feed.columns)
+    stats = (feed.groupBy("ticker", "time")
+             .agg(F.size(F.collect_set(F.struct(*PRICE_COLUMNS, "volume"))).alias("versions"),
+                  F.size(F.collect_set("landed_at")).alias("landings"),
+                  F.max(F.struct(*key)).alias("_best")))
+    return (stats.where(F.col("versions") > 1)
             .select("ticker", "time", F.col("versions").cast("bigint").alias("versions"),
-                    F.col("landings").cast("bigint").alias("landings"), F.col("close").alias("current_close")))
+                    F.col("landings").cast("bigint").alias("landings"), F.col("_best.close").alias("current_close")))
 
 
 def _rule(name: str, cond) -> F.Column:
