@@ -2,8 +2,10 @@
 
 The topic redelivers messages (a copy repeats the whole row), so every
 operator starts from :func:`decoded` (one row per distinct ``message_id``).
-The de-duplication is a hash aggregate on ``message_id``, which is
-uniformly spread however skewed tickers are; per-ticker statistics then use
+The de-duplication is a hash aggregate over the decoded row, which is
+spread by message however skewed tickers are, and which combines map-side,
+so even a message redelivered many times sends at most one copy per map
+task to the exchange; per-ticker statistics then use
 aggregates with map-side partial aggregation, never per-ticker windows, so
 a ticker carrying a third of all messages is reduced inside each map task
 before its shuffle.
@@ -32,17 +34,18 @@ def decode(messages: DataFrame, keep: tuple[str, ...] = ("publish_time",)) -> Da
 
 
 def spread(messages: DataFrame) -> DataFrame:
-    """Hash-spread messages by ``message_id`` when the scan gives too few tasks.
+    """Spread messages evenly over the cores when the scan gives too few tasks.
 
     Decoding is the costly step, and a topic landed as a few large files
-    yields fewer scan tasks than cores.  Spreading by ``message_id`` costs
-    the shuffle that de-duplication needs anyway, because the later
-    ``distinct`` is satisfied by this partitioning.  Inputs split into enough
-    files are left alone and decoded inside their scan tasks.
+    yields fewer scan tasks than cores.  The spread is round-robin rather
+    than by ``message_id``: redelivered copies of one message then land in
+    many tasks instead of one, and the later ``distinct`` collapses them in
+    each task before its own (narrow, payload-free) exchange.  Inputs split
+    into enough files are left alone and decoded inside their scan tasks.
     """
     parallelism = messages.sparkSession.sparkContext.defaultParallelism
     if messages.rdd.getNumPartitions() < parallelism:
-        return messages.repartition(parallelism, "message_id")
+        return messages.repartition(parallelism)
     return messages
 
 

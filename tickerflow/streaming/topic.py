@@ -18,14 +18,14 @@ SNAPSHOT_SCHEMA = "ticker STRING, hour_start TIMESTAMP_NTZ, time TIMESTAMP_NTZ,
 
 
 def by_message(messages: DataFrame) -> DataFrame:
-    """Hash-partition a message stream by ``message_id`` before decoding.
+    """Spread a message stream evenly over the shuffle partitions before decoding.
 
-    The partition count is the session's shuffle partitions, which is what
-    the stateful de-duplication requires, so this exchange replaces the one
-    it would add and the costly decode runs spread over all of them.
+    Round-robin, so that the costly decode runs on all partitions even when
+    one message is redelivered many times; the de-duplication that follows
+    then shuffles only the narrow decoded rows by ``message_id``.
     """
     partitions = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return messages.repartition(partitions, "message_id")
+    return messages.repartition(partitions)
 
 
 def distinct_messages(messages: DataFrame, keep: tuple[str, ...] = ("publish_time",),
