@@ -38,3 +38,19 @@ def test_growth_backtest_matches_each_as_of(history):
         actual = {(r.ticker, round(r.growth, 9), round(r.ma_range, 9))
                   for r in got.where(F.col("as_of") == as_of).collect()}
         assert actual == expected, as_of
+
+
+def test_turnover_matches_consecutive_runs(history):
+    days = sorted(r.time for r in history.select("time").distinct().collect())
+    picks = _sample_dates(history)
+    got = replay.screen_turnover(history).cache()
+    assert got.where(F.col("run_date") == days[0]).count() == 0
+    changed = sorted({r.run_date for r in got.select("run_date").distinct().collect()})
+    assert changed
+    for run_date in sorted(set(picks[1:] + changed[:3] + changed[-2:])):
+        before = days[days.index(run_date) - 1]
+        now = {r.ticker for r in screens.stability_screen(history.where(F.col("time") <= run_date)).select("ticker").distinct().collect()}
+        then = {r.ticker for r in screens.stability_screen(history.where(F.col("time") <= before)).select("ticker").distinct().collect()}
+        expected = {(t, "entered") for t in now - then} | {(t, "left") for t in then - now}
+        actual = {(r.ticker, r.change) for r in got.where(F.col("run_date") == run_date).collect()}
+        assert actual == expected, run_date

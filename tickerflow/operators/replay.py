@@ -40,16 +40,23 @@ def exclusion_dates(features: DataFrame) -> DataFrame:
             .groupBy("ticker").agg(F.min("_first_lookback").alias("excluded_from")))
 
 
-def stability_screen_replay(history: DataFrame, start=None, end=None,
-                            n: int = 5, band=0.05, days: int = 90) -> DataFrame:
-    """``(run_date, ticker, bars)`` for every run date in ``[start, end]``."""
-    feats = stability_features(history, n, band, days)
+def replay_run_dates(history: DataFrame, start=None, end=None) -> DataFrame:
+    """The run dates of a replay: bar times in ``[start, end]``, one column
+    ``run_date``; its size is checked against the calendar bound."""
     run_dates = history.select(F.col("time").alias("run_date")).distinct()
     if start is not None:
         run_dates = run_dates.where(F.col("run_date") >= F.lit(start).cast("date"))
     if end is not None:
         run_dates = run_dates.where(F.col("run_date") <= F.lit(end).cast("date"))
     calendar_size(run_dates.select(F.col("run_date").alias("time")))
+    return run_dates
+
+
+def stability_screen_replay(history: DataFrame, start=None, end=None,
+                            n: int = 5, band=0.05, days: int = 90) -> DataFrame:
+    """``(run_date, ticker, bars)`` for every run date in ``[start, end]``."""
+    feats = stability_features(history, n, band, days)
+    run_dates = replay_run_dates(history, start, end)
     lo, hi = run_dates.agg(F.min("run_date"), F.max("run_date")).first()
     if lo is None:
         return run_dates.select("run_date", F.lit(None).cast("string").alias("ticker"),
@@ -102,3 +109,29 @@ def stable_growth_backtest(history: DataFrame, n: int = 5, band=0.05, days: int
             .where((F.col("last_close") > F.col("first_close")) & (F.col("first_close") != 0)
                    & (F.col("ma_range") <= F.lit(float(band))))
             .select("as_of", "ticker", "growth", "ma_range"))
+
+
+def screen_turnover(history: DataFrame, start=None, end=None, **screen) -> DataFrame:
+    """``(run_date, ticker, change)``: tickers that entered or left the coded
+    screen's result since the previous run date in ``[start, end]``.
+
+    The first run date has nothing to compare with and reports no change.
+    Run dates are numbered over the broadcast run-date calendar (size
+    checked); each ticker's replay rows are then one window over the ticker
+    (at most one row per run date), where a gap in the numbering before a
+    row is an entry and a gap after it an exit on the next run date.
+    """
+    run_dates = replay_run_dates(history, start, end)
+    numbered = F.broadcast(run_dates.select(
+        "run_date", F.row_number().over(Window.orderBy("run_date")).alias("_i")))
+    replayed = stability_screen_replay(history, start, end, **screen).select("run_date", "ticker").join(numbered,
+                                                                                                     "run_date")
+    w = Window.partitionBy("ticker").orderBy("_i")
+    marked = replayed.select("ticker", "_i", F.lag("_i").over(w).alias("_prev"), F.lead("_i").over(w).alias("_next"))
+    entered = (marked.where((F.col("_i") > 1) & F.coalesce(F.col("_prev") != F.col("_i") - 1, F.lit(True)))
+               .select("ticker", "_i", F.lit("entered").alias("change")))
+    left = (marked.where(F.coalesce(F.col("_next") != F.col("_i") + 1, F.lit(True)))
+            .select("ticker", (F.col("_i") + 1).alias("_i"), F.lit("left").alias("change")))
+    return (entered.unionByName(left).join(numbered, "_i")
+            .select("run_date", "ticker", "change"))
+

@@ -148,3 +148,9 @@ def top_movers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def return_volatility(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     """Rolling ``n``-bar volatility of every listed ticker's daily returns."""
     return indicators.return_volatility(load_history(spark, root, columns=SCREEN_INPUT), n)
+
+
+def screen_turnover(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """Tickers entering and leaving the coded screen's result from one run date to the next."""
+    history = load_history(spark, root, end, columns=SCREEN_INPUT)
+    return replay.screen_turnover(history, start, end)
