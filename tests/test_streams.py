@@ -112,7 +112,7 @@ def test_append_bar_files_quarantines_over_budget(spark, scratch):
 
 
 def test_snapshots_merge_day_by_day_and_survive_restarts(spark, scratch):
-    from tickerflow.sources.versioned import DayVersionedTable
+    from tickerflow.sources.versioned import DateVersionedTable
 
     src, table, ck = f"{scratch}/topic", f"{scratch}/snapshots", f"{scratch}/_ck"
     t = dt.datetime(2024, 1, 2, 3, 0)
@@ -124,7 +124,7 @@ def test_snapshots_merge_day_by_day_and_survive_restarts(spark, scratch):
 
     def run():
         drain(topic.upsert_snapshots(streams.parquet_stream(spark, src, MSG_SCHEMA), table, ck))
-        rows = DayVersionedTable(table).read(spark, topic.SNAPSHOT_SCHEMA).collect()
+        rows = DateVersionedTable(table).read(spark, topic.SNAPSHOT_SCHEMA).collect()
         return sorted((r.ticker, r.hour_start, r.time, r.price) for r in rows)
 
     h = dt.datetime
@@ -137,5 +137,5 @@ def test_snapshots_merge_day_by_day_and_survive_restarts(spark, scratch):
                 ("B", h(2024, 1, 2, 10), h(2024, 1, 2, 10), 20)]
     assert run() == expected
     assert run() == expected
-    versions = dict(DayVersionedTable(table).current_parts(spark))
+    versions = dict(DateVersionedTable(table).current_parts(spark))
     assert versions[dt.date(2024, 1, 3)] < versions[dt.date(2024, 1, 2)]

@@ -11,14 +11,14 @@ from tickerflow.operators import calendar, feed as feed_ops, indicators, market,
 from tickerflow.plans.screening import SCREEN_INPUT, load_history
 from tickerflow.session import prepare, run_folder
 from tickerflow.sources import tables
-from tickerflow.sources.versioned import DayVersionedTable
+from tickerflow.sources.versioned import DateVersionedTable
 
 
 FEED_SCHEMA = ("time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, ticker STRING, "
                "source_file STRING, landed_at TIMESTAMP")
 
 
-def merge_into_bar_table(table: DayVersionedTable, arriving: DataFrame, version: int) -> None:
+def merge_into_bar_table(table: DateVersionedTable, arriving: DataFrame, version: int) -> None:
     """Merge landed feed rows into a bar table kept by calendar month.
 
     Only the months the rows touch are read, resolved with the new rows and
@@ -47,7 +47,7 @@ def current_bars(spark: SparkSession, root: str) -> DataFrame:
         return feed_ops.current_bars(feed)
     # plain comparisons on landed_at reach the Parquet scan as pushed filters
     cut = F.lit(last_day).cast("timestamp")
-    table = DayVersionedTable(os.path.join(run_folder(spark, "current-bars"), "bars"), column="month")
+    table = DateVersionedTable(os.path.join(run_folder(spark, "current-bars"), "bars"), column="month")
     merge_into_bar_table(table, feed.where(F.col("landed_at") < cut), 0)
     merge_into_bar_table(table, feed.where(F.col("landed_at") >= cut), 1)
     return table.read(spark, FEED_SCHEMA).drop(table.column)

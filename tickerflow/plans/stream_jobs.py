@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerflow.operators import quotes as q
 from tickerflow.session import prepare, run_folder
 from tickerflow.sources import streams, tables
-from tickerflow.sources.versioned import DayVersionedTable, VersionedTable
+from tickerflow.sources.versioned import DateVersionedTable, VersionedTable
 from tickerflow.streaming import arrivals, board, topic
 from tickerflow.streaming.runner import drain
 
@@ -75,7 +75,7 @@ def hourly_snapshots(spark: SparkSession, root: str) -> DataFrame:
     table = os.path.join(folder, "snapshots")
     drain(topic.upsert_snapshots(streams.topic_stream(spark, root), table, checkpoint,
                                  spread=_few_files(spark, root)))
-    return DayVersionedTable(table).read(spark, topic.SNAPSHOT_SCHEMA).drop("day")
+    return DateVersionedTable(table).read(spark, topic.SNAPSHOT_SCHEMA).drop("day")
 
 
 def append_daily_bar_files(spark: SparkSession, root: str) -> DataFrame:

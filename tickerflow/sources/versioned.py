@@ -56,7 +56,7 @@ class VersionedTable:
         return version
 
 
-class DayVersionedTable:
+class DateVersionedTable:
     """A table replaced date partition by date partition, with a commit log.
 
     Rows carry a DATE partition column (``column``, by default ``day``; a

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.operators import quotes as q
-from tickerflow.sources.versioned import DayVersionedTable, VersionedTable
+from tickerflow.sources.versioned import DateVersionedTable, VersionedTable
 from tickerflow.streaming.runner import batch_folder, start_batches, start_files
 
 #: How long after its publish time a redelivered copy is still recognised.
@@ -100,13 +100,13 @@ def upsert_snapshots(messages: DataFrame, table: str, checkpoint: str,
                      spread: bool = False) -> StreamingQuery:
     """Keep ``table`` holding the first quote of every ticker and session hour.
 
-    The table is replaced day by day (:class:`DayVersionedTable`): a batch
+    The table is replaced day by day (:class:`DateVersionedTable`): a batch
     merges only with the stored rows of the local days it brings quotes for,
     so its cost follows the batch, not the table.  The merge keeps the
     earliest (time, price) per ticker and hour, so late quotes of any age
     still count, and replays are idempotent.
     """
-    target = DayVersionedTable(table)
+    target = DateVersionedTable(table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
