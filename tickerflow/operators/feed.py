@@ -51,8 +51,8 @@ def listed(frame: DataFrame, listing: DataFrame) -> DataFrame:
 
     A left semi join never multiplies rows.  The planner broadcasts the
     listing only when its measured size is under the broadcast threshold;
-    otherwise it is a shuffled semi join on ``ticker``, whose partitioning the
-    per-ticker windows downstream then reuse.
+    otherwise it is a shuffled semi join on ``ticker``, where adaptive
+    execution splits a skewed ticker's partition.
     """
     return frame.join(listing.select("ticker"), on="ticker", how="left_semi").select(*frame.columns)
 
