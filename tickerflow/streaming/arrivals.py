@@ -70,8 +70,8 @@ def replace_screen(uploads: DataFrame, table: str, quarantine: str, checkpoint:
         best = (stamped.where("loads")
                 .agg(F.max(F.struct("modified_at", "file_id")).alias("_b")).first()["_b"])
         if best is not None:
-            current = target.read(spark, SCREEN_TABLE_SCHEMA)
-            last = current.agg(F.max(F.struct("modified_at", "file_id")).alias("_b")).first()["_b"]
+            # the table always holds exactly one file's rows, so one row names it
+            last = target.read(spark, SCREEN_TABLE_SCHEMA).select("modified_at", "file_id").first()
             if last is None or (best["modified_at"], best["file_id"]) > (last["modified_at"], last["file_id"]):
                 chosen = (rows.where(F.col("file_id") == F.lit(best["file_id"]))
                           .select(*SCREEN_FIELDS, "file_id", F.lit(best["modified_at"]).alias("modified_at")))
