@@ -124,8 +124,8 @@ def screen_turnover(history: DataFrame, start=None, end=None, **screen) -> DataF
     run_dates = replay_run_dates(history, start, end)
     numbered = F.broadcast(run_dates.select(
         "run_date", F.row_number().over(Window.orderBy("run_date")).alias("_i")))
-    replayed = stability_screen_replay(history, start, end, **screen).select("run_date", "ticker").join(numbered,
-                                                                                                     "run_date")
+    pairs = stability_screen_replay(history, start, end, **screen).select("run_date", "ticker")
+    replayed = pairs.join(numbered, "run_date")
     w = Window.partitionBy("ticker").orderBy("_i")
     marked = replayed.select("ticker", "_i", F.lag("_i").over(w).alias("_prev"), F.lead("_i").over(w).alias("_next"))
     entered = (marked.where((F.col("_i") > 1) & F.coalesce(F.col("_prev") != F.col("_i") - 1, F.lit(True)))
