@@ -36,3 +36,25 @@ def test_month_partitions(spark, scratch):
     m = dt.date(2024, 1, 1)
     table.replace_parts(spark.createDataFrame([("A", 1, m)], SCHEMA + ", month DATE"), 0, [m])
     assert [(r.month, r.ticker) for r in table.read(spark, SCHEMA).collect()] == [(m, "A")]
+
+
+def test_read_bars_reads_landed_days_and_unions_paths(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tickerflow.sources import sinks
+    from tickerflow.sources.files import BAR_SCHEMA, read_bars, register_views
+
+    bars = spark.createDataFrame(
+        [(dt.date(2024, 1, 2), 1, 2, 1, 2, 10, "A"), (dt.date(2024, 1, 3), 2, 3, 2, 3, None, "A"),
+         (dt.date(2024, 1, 3), 5, 5, 5, 5, 0, "B")], BAR_SCHEMA)
+    sinks.land_days(bars, f"{scratch}/landing")
+    sinks.write_snapshot(bars.where(F.col("ticker") == "B"), f"{scratch}/extra")
+    got = read_bars(spark, f"{scratch}/landing")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, bars.collect()))
+    both = read_bars(spark, [f"{scratch}/landing", f"{scratch}/extra"])
+    assert both.where(F.col("ticker") == "B").count() == 2
+    inferred = read_bars(spark, f"{scratch}/landing", infer=True)
+    assert inferred.count() == 3 and inferred.columns == got.columns
+    register_views(spark, stock=got)
+    per_ticker = {r.ticker: r.n for r in spark.sql("SELECT ticker, count(*) AS n FROM stock GROUP BY ticker").collect()}
+    assert per_ticker == {"A": 2, "B": 1}
