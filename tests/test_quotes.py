@@ -141,3 +141,22 @@ def test_board_close_gaps(spark):
         ("VIX", dt.date(2024, 4, 2)): (dt.datetime(2024, 4, 2, 0, 30, 0), 120, None, None),
         ("SSI", dt.date(2024, 4, 1)): (dt.datetime(2024, 4, 1, 15, 0, 1), 50, 0, None),
     }
+
+
+def test_board_vwap_weights_by_added_volume(spark):
+    schema = "poll_id BIGINT, polled_at TIMESTAMP, ticker STRING, price BIGINT, total_volume BIGINT"
+    at = dt.datetime
+    rows = [
+        (1, at(2024, 4, 1, 3, 0, 1), "VIX", 100, 10),
+        (1, at(2024, 4, 1, 3, 0, 1), "VIX", 100, 10),     # a copy of poll 1
+        (2, at(2024, 4, 1, 4, 0, 1), "VIX", 110, 40),     # 30 more at 110
+        (3, at(2024, 4, 1, 5, 0, 1), "VIX", None, None),  # halted
+        (4, at(2024, 4, 1, 6, 0, 1), "VIX", 90, 35),      # volume went down: adds nothing
+        (5, at(2024, 4, 1, 18, 0, 0), "VIX", 50, 0),      # 01:00 local next day: nothing traded yet
+        (6, at(2024, 4, 1, 3, 0, 1), "ZZZ", 5, 100),      # not watched
+    ]
+    board_rows = spark.createDataFrame(rows, schema)
+    watch = spark.createDataFrame([("VIX", 100)], WATCH_SCHEMA)
+    got = {(r.ticker, r.day): (r.polls, r.traded_volume, r.vwap) for r in board.board_vwap(board_rows, watch).collect()}
+    assert got == {("VIX", dt.date(2024, 4, 1)): (3, 40, (100 * 10 + 110 * 30) / 40),
+                   ("VIX", dt.date(2024, 4, 2)): (1, 0, None)}

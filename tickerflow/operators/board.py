@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.clock import hour_start, local_stamp
@@ -107,3 +107,34 @@ def board_close_gaps(last_prices: DataFrame, closes: DataFrame) -> DataFrame:
                        F.col("close").cast("double")) * F.lit(100.0)
     return (last_prices.join(day_closes, ["ticker", "day"], "left")
             .select("ticker", "day", "board_time", "board_price", "close", gap.alias("gap_pct")))
+
+
+def board_vwap(board: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per watched ticker and local day, the volume-weighted average board price.
+
+    A poll's ``total_volume`` is the day's volume so far, so the volume traded
+    at about a poll's price is its increase over the ticker's previous poll
+    of the day (the whole total for the first poll).  ``vwap`` is
+    ``sum(price * added) / sum(added)``; decreases count as nothing, halted
+    rows (NULL price or volume) are skipped, and a day without added volume
+    has a NULL ``vwap``.
+
+    Copies of a poll (same ``poll_id`` and ticker) are collapsed first by a
+    hash aggregate that combines map-side; the per-day window then holds one
+    row per poll of the ticker.
+    """
+    watched = (board.where(F.col("price").isNotNull() & F.col("total_volume").isNotNull())
+               .join(watchlist.select("ticker"), "ticker", "left_semi"))
+    polls = (watched.groupBy("ticker", "poll_id")
+             .agg(F.min("polled_at").alias("polled_at"), F.max("price").alias("price"),
+                  F.max("total_volume").alias("total_volume"))
+             .withColumn("day", F.to_date(local_stamp(F.col("polled_at")))))
+    w = Window.partitionBy("ticker", "day").orderBy("polled_at", "poll_id")
+    added = F.greatest(F.col("total_volume") - F.coalesce(F.lag("total_volume").over(w), F.lit(0)), F.lit(0))
+    traded = polls.withColumn("added", added)
+    return (traded.groupBy("ticker", "day")
+            .agg(F.count(F.lit(1)).alias("polls"), F.sum("added").alias("traded_volume"),
+                 F.sum(F.col("price") * F.col("added")).alias("_value"))
+            .select("ticker", "day", "polls", "traded_volume",
+                    F.when(F.col("traded_volume") > 0,
+                           F.col("_value").cast("double") / F.col("traded_volume")).alias("vwap")))

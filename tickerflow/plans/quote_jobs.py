@@ -136,3 +136,8 @@ def watchlist_price_gap(spark: SparkSession, root: str) -> DataFrame:
     rows = tables.feed(spark, root).join(keys, ["ticker", "time"], "left_semi")
     closes = feed_ops.history(rows, tables.listing(spark, root), ["close"])
     return board_ops.board_close_gaps(last, closes)
+
+
+def board_vwap(spark: SparkSession, root: str) -> DataFrame:
+    """Volume-weighted average board price per watched ticker and local day."""
+    return board_ops.board_vwap(_board(spark, root), tables.watchlist(spark, root))

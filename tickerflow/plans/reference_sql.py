@@ -43,6 +43,7 @@ _PREFIXES = {
     "missed_polls": _BOARD,
     "publish_board_quotes": _BOARD,
     "cooled_drop_alerts": _BOARD,
+    "board_vwap": _BOARD,
 }
 
 
