@@ -58,3 +58,16 @@ def test_read_bars_reads_landed_days_and_unions_paths(spark, scratch):
     register_views(spark, stock=got)
     per_ticker = {r.ticker: r.n for r in spark.sql("SELECT ticker, count(*) AS n FROM stock GROUP BY ticker").collect()}
     assert per_ticker == {"A": 2, "B": 1}
+
+
+def test_current_bars_ignore_input_order(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from tickerflow.operators import feed as feed_ops
+    from tickerflow.sources import tables
+
+    feed = tables.feed(spark, f"{data_dir}/odd")
+    expected = sorted(map(tuple, feed_ops.current_bars(feed).collect()), key=repr)
+    for seed in (1, 2):
+        shuffled = feed.repartition(5).orderBy(F.rand(seed))
+        assert sorted(map(tuple, feed_ops.current_bars(shuffled).collect()), key=repr) == expected
