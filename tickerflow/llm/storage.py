@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerflow.session import run_folder
 
@@ -17,3 +18,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def without(documents: DataFrame, dropped: DataFrame, most_broadcast: int = 2_000_000) -> DataFrame:
+    """``documents`` less those whose doc_id is in the one column of ``dropped``.
+
+    Up to ``most_broadcast`` ids (about 50 MB) are broadcast and the texts stay
+    where they are; more are joined by a shuffle.  Rows without a doc_id stay.
+    """
+    ids = stored(dropped.toDF("doc_id").distinct(), "dropped-ids")
+    if ids.count() <= most_broadcast:
+        ids = F.broadcast(ids)
+    return documents.join(ids, "doc_id", "left_anti").select(*documents.columns)

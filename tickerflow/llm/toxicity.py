@@ -181,6 +181,21 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, score double")
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``documents``, with all columns, whose text scores below ``threshold``."""
+    shared = documents.sparkSession.sparkContext.broadcast((model.insults, model.weights))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        insults, weights = shared.value
+        scanner = Scanner(insults)
+        for batch in batches:
+            if batch.num_rows:
+                x = np.array([scanner.features(text.as_py()) for text in batch.column("text")])
+                yield batch.filter(pa.array(predict_logistic(weights, x) < threshold))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def learn_from_tables(documents: DataFrame, labels: DataFrame, per_label: int = 10_000) -> ToxicityModel:
     """Train on about ``per_label`` toxic and as many clean labelled documents.
 
