@@ -46,13 +46,37 @@ def test_ingest_restart_adds_no_duplicates(spark, scratch):
     assert [(r.message_id, r.reason, r.data) for r in rejects] == [(2, "bad_base64", "not base64!")]
 
 
+def test_late_messages_are_stored_once(spark, scratch):
+    src, out = f"{scratch}/topic", f"{scratch}/out"
+    new, old = dt.datetime(2024, 1, 20, 3, 0), dt.datetime(2024, 1, 10, 3, 0)
+    watch = spark.createDataFrame([("A", 100)], "ticker STRING, expected_price BIGINT")
+    late = (2, old, "A", payload("A", 20, "2024-01-10 10:00:00"))
+    bad = (3, old, "A", "no base64!")
+
+    def run(checkpoint="_ck"):
+        stream = streams.parquet_stream(spark, src, MSG_SCHEMA)
+        drain(topic.ingest_quotes(stream, f"{out}/quotes", f"{out}/rejects", f"{out}/{checkpoint}"))
+        drain(topic.stream_alerts(stream, watch, f"{out}/alerts", f"{out}/{checkpoint}-alerts"))
+        return [sorted(r.message_id for r in spark.read.schema("message_id BIGINT").parquet(f"{out}/{t}").collect()) for t in ("quotes", "rejects", "alerts")]
+
+    drop_messages(spark, src, [(1, new, "A", payload("A", 10, "2024-01-20 10:00:00"))])
+    run()
+    drop_messages(spark, src, [late, bad])  # first deliveries, ten days late
+    assert run() == [[1, 2], [3], [1, 2]]
+    drop_messages(spark, src, [late, bad, late])  # copies, later still
+    assert run() == [[1, 2], [3], [1, 2]]
+    # a new checkpoint reads everything again: nothing is lost, and nothing doubles
+    assert run("_ck2") == [[1, 2], [3], [1, 2]]
+
+
 def test_alert_stream_equals_batch(spark, data_dir, scratch):
     root = f"{data_dir}/sf0.001"
     watch = spark.read.parquet(f"{root}/watchlist.parquet")
     outbox = f"{scratch}/outbox"
     drain(topic.stream_alerts(streams.topic_stream(spark, root), watch, outbox, f"{scratch}/_ck"))
     drain(topic.stream_alerts(streams.topic_stream(spark, root), watch, outbox, f"{scratch}/_ck"))
-    streamed = sorted(tuple(r) for r in spark.read.parquet(outbox).collect())
+    columns = [*q.QUOTE_COLUMNS, "expected_price", "pct_drop", "message"]
+    streamed = sorted(tuple(r) for r in spark.read.parquet(outbox).select(*columns).collect())
     good = q.good_quotes(spark.read.parquet(f"{root}/quote_messages.parquet"))
     batch = q.alerts(q.with_expected(good, watch)).select(*q.QUOTE_COLUMNS, "expected_price", "pct_drop", "message")
     assert streamed == sorted(tuple(r) for r in batch.collect())

@@ -59,7 +59,7 @@ def alert_stream(spark: SparkSession, root: str) -> DataFrame:
     folder, checkpoint = _run(spark, "alert-stream")
     outbox = os.path.join(folder, "outbox")
     drain(topic.stream_alerts(streams.topic_stream(spark, root), tables.watchlist(spark, root), outbox, checkpoint))
-    return spark.read.schema(ALERT_SCHEMA).parquet(outbox)
+    return _read_batches(spark, outbox, [*q.QUOTE_COLUMNS, "expected_price", "pct_drop", "message"], ALERT_SCHEMA)
 
 
 def latest_quote_per_ticker(spark: SparkSession, root: str) -> DataFrame:

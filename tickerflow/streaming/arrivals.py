@@ -25,10 +25,10 @@ def _append_handler(select_files, passing, table: str, quarantine: str):
         files = select_files(batch).persist()
         rows, verdicts = passing(files)
         verdicts = verdicts.persist()
-        rows.write.mode("overwrite").parquet(batch_folder(table, batch_id))
+        rows.write.mode("overwrite").parquet(batch_folder(table, batch, batch_id))
         (verdicts.where(~F.col("loads")).join(files.select("file_id", "file_name", "modified_at"), "file_id")
          .select("file_id", "file_name", "modified_at", "good", "bad")
-         .write.mode("overwrite").parquet(batch_folder(quarantine, batch_id)))
+         .write.mode("overwrite").parquet(batch_folder(quarantine, batch, batch_id)))
         verdicts.unpersist()
         files.unpersist()
     return handle
@@ -66,7 +66,7 @@ def replace_screen(uploads: DataFrame, table: str, quarantine: str, checkpoint:
         rows, verdicts = loads.passing_screen_rows(files)
         stamped = verdicts.join(files.select("file_id", "modified_at"), "file_id")
         (stamped.where(~F.col("loads")).select("file_id", "modified_at", "good", "bad")
-         .write.mode("overwrite").parquet(batch_folder(quarantine, batch_id)))
+         .write.mode("overwrite").parquet(batch_folder(quarantine, batch, batch_id)))
         best = (stamped.where("loads")
                 .agg(F.max(F.struct("modified_at", "file_id")).alias("_b")).first()["_b"])
         if best is not None:

@@ -26,14 +26,14 @@ def monitor_quotes(board: DataFrame, watchlist: DataFrame, quote_table: str, top
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.select("poll_id", *q.QUOTE_COLUMNS[1:]).write.mode("overwrite").parquet(batch_folder(quote_table, batch_id))
+        batch.select("poll_id", *q.QUOTE_COLUMNS[1:]).write.mode("overwrite").parquet(batch_folder(quote_table, batch, batch_id))
         value = quote_json(F.col("ticker"), F.col("price"), F.col("time"))
         (batch.select("poll_id", "ticker", value.alias("value"))
          .withColumn("data", encode_message(F.col("value")))
-         .write.mode("overwrite").parquet(batch_folder(topic, batch_id)))
+         .write.mode("overwrite").parquet(batch_folder(topic, batch, batch_id)))
         (q.alerts(batch, threshold)
          .select("poll_id", "ticker", "price", "time", "expected_price", "pct_drop", "message")
-         .write.mode("overwrite").parquet(batch_folder(outbox, batch_id)))
+         .write.mode("overwrite").parquet(batch_folder(outbox, batch, batch_id)))
         batch.unpersist()
 
     return start_batches(priced, handle, checkpoint, available_now, "quote_monitor")

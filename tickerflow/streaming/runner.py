@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
-def batch_folder(table: str, batch_id: int) -> str:
-    """The folder of one micro-batch's output inside ``table``."""
-    return f"{table.rstrip('/')}/batch={batch_id:012d}"
+def batch_folder(table: str, batch: DataFrame, batch_id: int) -> str:
+    """The folder of one micro-batch's output inside ``table``.
+
+    Batch numbers start again with every new checkpoint, so the folder also
+    names the query, whose id the checkpoint keeps: a replay overwrites its own
+    batch, and a new checkpoint never overwrites an older one's.
+    """
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{table.rstrip('/')}/query={query}/batch={batch_id:012d}"
 
 
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

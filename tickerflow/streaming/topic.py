@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.operators import quotes as q
 from tickerflow.sources.versioned import DateVersionedTable, VersionedTable
-from tickerflow.streaming.runner import batch_folder, start_batches, start_files
-
-#: How long after its publish time a redelivered copy is still recognised.
-REDELIVERY_WINDOW = "3 days"
+from tickerflow.streaming.runner import batch_folder, start_batches
 
 LATEST_SCHEMA = "ticker STRING, time TIMESTAMP_NTZ, price BIGINT, message_id BIGINT"
 SNAPSHOT_SCHEMA = "ticker STRING, hour_start TIMESTAMP_NTZ, time TIMESTAMP_NTZ, price BIGINT"
@@ -28,43 +26,63 @@ def by_message(messages: DataFrame) -> DataFrame:
     return messages.repartition(partitions)
 
 
-def distinct_messages(messages: DataFrame, keep: tuple[str, ...] = ("publish_time",),
-                      window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Decoded stream with redeliveries removed.
+def _write_new(rows: DataFrame, tables: dict[str, DataFrame], batch: DataFrame, batch_id: int) -> None:
+    """Append the rows of messages that no earlier batch stored.
 
-    A copy repeats the whole row, publish time included, so de-duplication
-    state is kept only for ``window`` past the watermark on publish time.
+    ``tables`` maps each table's path to the part of ``rows`` that it takes.  A
+    redelivered message repeats its publish time, so only the stored ids of the
+    batch's publish days count, however late a message is; a batch's files span few
+    days, and the scan skips those that hold none of them.  The batch's own
+    folder doesn't count: a replay writes it again.
     """
-    cols = tuple(dict.fromkeys(("publish_time",) + keep))
-    return (q.decode(by_message(messages), cols)
-            .withWatermark("publish_time", window)
-            .dropDuplicatesWithinWatermark(["message_id"]))
+    days = [r.day for r in rows.select("day").distinct().collect()]
+    for path, own in tables.items():
+        folder = batch_folder(path, batch, batch_id)
+        try:
+            stored = batch.sparkSession.read.schema("message_id BIGINT, day DATE").option("basePath", path).parquet(path)
+            earlier = stored.where(F.col("day").isin(days) & ~F.col("_metadata.file_path").contains(folder.split("/", 3)[-1]))
+            own = own.join(earlier.select("message_id"), "message_id", "left_anti").select(*own.columns)
+        except AnalysisException as error:  # the first batch finds no table
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+        own.write.mode("overwrite").parquet(folder)
+
+
+def _distinct_decoded(batch: DataFrame) -> DataFrame:
+    """A batch's messages decoded, each once; ``raw`` keeps the payload of rejects only."""
+    decoded = q.decode(q.spread(batch.withColumn("raw", F.col("data"))), ("publish_time", "raw"))
+    raw = F.when(F.col("reason").isNotNull(), F.col("raw"))
+    return decoded.withColumns({"raw": raw, "day": F.to_date("publish_time")}).distinct()
 
 
 def ingest_quotes(messages: DataFrame, quote_table: str, reject_table: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
-    """Append good quotes to ``quote_table`` and rejects (raw data and reason) to ``reject_table``."""
-    decoded = distinct_messages(messages.withColumn("raw", F.col("data")), ("publish_time", "raw"))
+    """Append good quotes to ``quote_table`` and rejects (raw data and reason) to ``reject_table``.
 
+    Every message is stored once, however late its first delivery.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        (batch.where(F.col("reason").isNull()).select(*q.QUOTE_COLUMNS)
-         .write.mode("overwrite").parquet(batch_folder(quote_table, batch_id)))
-        (batch.where(F.col("reason").isNotNull())
-         .select("message_id", "publish_time", F.col("raw").alias("data"), "reason")
-         .write.mode("overwrite").parquet(batch_folder(reject_table, batch_id)))
-        batch.unpersist()
+        rows = _distinct_decoded(batch).persist()
+        _write_new(rows, {
+            quote_table: rows.where("reason IS NULL").select(*q.QUOTE_COLUMNS, "day"),
+            reject_table: rows.where("reason IS NOT NULL").select(
+                "message_id", "publish_time", F.col("raw").alias("data"), "reason", "day"),
+        }, batch, batch_id)
+        rows.unpersist()
 
-    return start_batches(decoded, handle, checkpoint, available_now, "ingest_quotes")
+    return start_batches(messages, handle, checkpoint, available_now, "ingest_quotes")
 
 
 def stream_alerts(messages: DataFrame, watchlist: DataFrame, outbox: str, checkpoint: str,
                   threshold: float = q.ALERT_THRESHOLD, available_now: bool = True) -> StreamingQuery:
-    """Append one alert per breaching good quote to ``outbox`` (no cool-down)."""
-    good = distinct_messages(messages).where(F.col("reason").isNull()).select(*q.QUOTE_COLUMNS)
-    alerting = q.alerts(q.with_expected(good, watchlist), threshold)
-    out = alerting.select(*q.QUOTE_COLUMNS, "expected_price", "pct_drop", "message")
-    return start_files(out, outbox, checkpoint, available_now=available_now)
+    """Append one alert per breaching good quote to ``outbox`` (no cool-down), however late it arrives."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        good = _distinct_decoded(batch).where("reason IS NULL").select(*q.QUOTE_COLUMNS, "day")
+        alerting = q.alerts(q.with_expected(good, watchlist), threshold).persist()
+        _write_new(alerting, {outbox: alerting}, batch, batch_id)
+        alerting.unpersist()
+
+    return start_batches(messages, handle, checkpoint, available_now, "stream_alerts")
 
 
 def _good_quotes(messages: DataFrame, spread: bool = False) -> DataFrame:
