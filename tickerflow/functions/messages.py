@@ -5,7 +5,7 @@ A topic message's ``data`` is base64 of UTF-8 JSON such as
 local exchange wall-clock time (UTC+7) without a zone.
 
 Decoding runs entirely in JVM expressions: a strict base64 check, UTF-8
-validation of the decoded bytes, ``try_parse_json`` into a VARIANT, and
+validation of the decoded bytes, a strict JSON parse into a VARIANT, and
 typed field checks on the variant.  The first failing step names the reject
 reason.
 """
@@ -17,18 +17,28 @@ from pyspark.sql import functions as F
 
 #: Standard base64 alphabet with at most two trailing pad characters; the
 #: length must also be a multiple of four.
-BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}$"
+BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}\z"
 #: The only accepted quote time layout.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 #: Variant types that hold numbers.
 _INTEGRAL = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOATING = ["FLOAT", "DOUBLE"]
 
 REJECT_REASONS = ["bad_base64", "bad_utf8", "bad_json", "bad_fields"]
 
-#: The quote fields, each kept as a VARIANT so its JSON type can be checked;
-#: ``_corrupt`` receives text that is not one JSON object.
-QUOTE_FIELDS_SCHEMA = "ticker variant, price variant, time variant, _corrupt string"
+#: Spark's JSON reader accepts these unless told otherwise; JSON does not.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def one_document(text: Column) -> Column:
+    """``text`` as a VARIANT if it is exactly one JSON document, else NULL.
+
+    The reader stops after the first complete document and ignores what follows.
+    Inside an array everything counts: trailing text breaks the array, and a second
+    document makes it longer.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"d":['), text, F.lit("]}")), "d array<variant>", STRICT_JSON)
+    return F.when(F.size(wrapped["d"]) == 1, F.get(wrapped["d"], F.lit(0)))
 
 
 def variant_field(v: Column, name: str) -> Column:
@@ -71,9 +81,8 @@ def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
     Good messages have ``reason`` NULL; rejects have NULL quote fields.  The
     steps are separate projections so that each costly step (base64 decode,
     JSON parse, field extraction) is evaluated once per row; the JSON text is
-    parsed once, by ``from_json`` into a struct of VARIANT fields, whose JSON
-    types then decide the field checks.  Arrays, scalars and truncated text
-    land in the corrupt-record field.
+    parsed once, by :func:`one_document`, and the JSON types of its fields then
+    decide the field checks.
     """
     keep = [c for c in messages.columns if c != data]
     step1 = messages.select(*keep, (F.col(data).rlike(BASE64_PATTERN) & (F.length(data) % 4 == 0)).alias("_b64"),
@@ -81,15 +90,11 @@ def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
     step2 = step1.select(*keep, "_b64", F.when(F.col("_b64"), F.unbase64("_data")).cast("string").alias("_text"))
     step3 = step2.select(*keep, "_b64", "_text",
                          F.coalesce(F.call_function("is_valid_utf8", F.col("_text")), F.lit(False)).alias("_utf8"))
-    parsed = F.from_json(F.col("_text"), QUOTE_FIELDS_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    step4 = step3.select(*keep, "_b64", "_utf8", "_text",
-                         F.when(F.col("_utf8"), parsed).alias("_j"))
+    step4 = step3.select(*keep, "_b64", "_utf8", F.when(F.col("_utf8"), one_document(F.col("_text"))).alias("_j"))
     step5 = step4.select(
         *keep, "_b64", "_utf8",
-        (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()
-         & F.col("_text").rlike(r"\}\s*$")).alias("_json"),
-        F.col("_j.ticker").alias("_tv"), F.col("_j.price").alias("_pv"), F.col("_j.time").alias("_timev"))
+        F.coalesce(variant_type(F.col("_j")).startswith("OBJECT"), F.lit(False)).alias("_json"),
+        *(variant_field(F.col("_j"), name).alias(alias) for name, alias in (("ticker", "_tv"), ("price", "_pv"), ("time", "_timev"))))
     step6 = step5.select(
         *keep, "_b64", "_utf8", "_json",
         F.when(is_string(F.col("_tv")), as_string(F.col("_tv"))).alias("_ticker"),
