@@ -6,10 +6,9 @@ operators take ``bar_days``: the distinct ``(ticker, time)`` pairs of the
 feed, a hash aggregate with map-side combining instead of a full
 resolution of the feed.
 
-Market days are the distinct Monday-to-Friday bar times.  Their number is
-bounded by the calendar (about 260 a year), not by data volume, which is what
-makes the small calendar frames here safe to broadcast: the size bound is
-``days(max - min)``, checked by :func:`calendar_size`.
+Market days are the distinct Monday-to-Friday bar times.  Ranges of days are handled
+as ranges of numbers over the days that occur, never as every calendar date, so one
+bar with a far-off date costs nothing.
 """
 
 from __future__ import annotations
@@ -17,38 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Upper bound on calendar days a broadcast calendar frame may span (about 270 years).
-MAX_CALENDAR_DAYS = 100_000
-
-
 def market_days(bars: DataFrame) -> DataFrame:
     """Distinct Monday-to-Friday times among ``bars``: one column ``time``."""
     return bars.select("time").where(~F.dayofweek("time").isin(1, 7)).distinct()
 
 
-def calendar_size(days: DataFrame) -> int:
-    """Days spanned by ``days.time``; raises if it exceeds :data:`MAX_CALENDAR_DAYS`."""
-    span = days.agg(F.date_diff(F.max("time"), F.min("time"))).first()[0]
-    span = int(span or 0) + 1
-    if span > MAX_CALENDAR_DAYS:
-        raise ValueError(f"calendar of {span} days is too large to broadcast")
-    return span
-
-
-def market_day_index(days: DataFrame, bars: DataFrame) -> DataFrame:
-    """Every calendar date from the first to the last bar time with
-    ``market`` (1 on a market day) and ``upto`` = number of market days on or
-    before it.
-
-    The frame's size is the calendar span, never the bar count.
-    """
-    span = bars.select("time")
-    calendar_size(span)
-    bounds = span.agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    all_days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("time"))
-    marked = (all_days.join(days.withColumn("_m", F.lit(1)), "time", "left")
-              .select("time", F.coalesce("_m", F.lit(0)).alias("market")))
+def market_day_index(bars: DataFrame) -> DataFrame:
+    """Every distinct bar time with ``market`` (1 on a market day) and ``upto``, the
+    number of market days on or before it."""
     running = Window.orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    marked = bars.select("time").distinct().withColumn("market", F.when(F.dayofweek("time").isin(1, 7), 0).otherwise(1))
     return marked.select("time", "market", F.sum("market").over(running).alias("upto"))
 
 
@@ -62,8 +39,7 @@ def ticker_coverage(current: DataFrame, listing: DataFrame) -> DataFrame:
 
     ``current`` needs only ``ticker`` and ``time``, one row per ticker-day.
     """
-    days = market_days(current)
-    index = F.broadcast(market_day_index(days, current))
+    index = market_day_index(current)
     spans = (current.groupBy("ticker")
              .agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"),
                   F.count(F.lit(1)).alias("bars"),
@@ -85,16 +61,13 @@ def missing_bar_days(current: DataFrame, listing: DataFrame) -> DataFrame:
 
     ``current`` needs only ``ticker`` and ``time``, one row per ticker-day.
 
-    Each ticker's span is expanded to calendar dates (linear in history),
-    kept where the date is a market day (equi-join with the broadcast
-    calendar), and bars present are removed with an anti join.
+    Market days are numbered; between a bar and the ticker's next one, the numbers
+    in between are the missing days, so only real gaps are expanded.
     """
-    days = market_days(current)
-    calendar_size(days)
-    listed = current.join(listing.select("ticker"), "ticker", "left_semi")
-    spans = listed.groupBy("ticker").agg(F.min("time").alias("lo"), F.max("time").alias("hi"))
-    inside = (spans.where(F.date_diff("hi", "lo") > 1)
-              .select("ticker", F.explode(F.sequence(F.date_add("lo", 1), F.date_sub("hi", 1))).alias("time")))
-    return (inside.join(F.broadcast(days), "time", "left_semi")
-            .join(listed.select("ticker", "time"), ["ticker", "time"], "left_anti")
-            .select("ticker", "time"))
+    index = market_day_index(current)
+    listed = current.join(listing.select("ticker"), "ticker", "left_semi").join(index, "time")
+    w = Window.partitionBy("ticker").orderBy("time")
+    before_next = F.lead(F.col("upto") - F.col("market")).over(w)
+    gaps = listed.select("ticker", "upto", before_next.alias("_last")).where(F.col("_last") > F.col("upto"))
+    missing = gaps.select("ticker", F.explode(F.sequence(F.col("upto") + 1, F.col("_last"))).alias("upto"))
+    return missing.join(index.where("market = 1").select("upto", "time"), "upto").select("ticker", "time")

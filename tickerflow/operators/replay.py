@@ -9,9 +9,9 @@ exclusion becomes a date: the first run date at which both a qualifying
 breach ``b`` and a bar looking back into ``b``'s month exist.  The screen's
 rows for a run date ``R`` are then the ticker's in-band bars up to ``R``
 when ``R`` is before that date.  Each in-band bar's running count is valid
-from its own time to the next in-band bar, so expanding those intervals to
-calendar dates (linear in history) and joining the broadcast run-date
-calendar yields every (run date, ticker) row directly.
+from its own time to the next in-band bar, so expanding those intervals over
+the numbered days of the history (linear in the result) yields every
+(run date, ticker) row directly.
 
 *Documented screen.*  For every as-of date the window is the last 90 days.
 A ``RANGE`` window over day numbers evaluates it per ticker; probe rows are
@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.operators.calendar import calendar_size
 from tickerflow.operators.feed import by_ticker_in_time
 from tickerflow.operators.indicators import bar_features
 from tickerflow.operators.screens import stability_features
@@ -42,13 +41,12 @@ def exclusion_dates(features: DataFrame) -> DataFrame:
 
 def replay_run_dates(history: DataFrame, start=None, end=None) -> DataFrame:
     """The run dates of a replay: bar times in ``[start, end]``, one column
-    ``run_date``; its size is checked against the calendar bound."""
+    ``run_date``."""
     run_dates = history.select(F.col("time").alias("run_date")).distinct()
     if start is not None:
         run_dates = run_dates.where(F.col("run_date") >= F.lit(start).cast("date"))
     if end is not None:
         run_dates = run_dates.where(F.col("run_date") <= F.lit(end).cast("date"))
-    calendar_size(run_dates.select(F.col("run_date").alias("time")))
     return run_dates
 
 
@@ -56,37 +54,32 @@ def stability_screen_replay(history: DataFrame, start=None, end=None,
                             n: int = 5, band=0.05, days: int = 90) -> DataFrame:
     """``(run_date, ticker, bars)`` for every run date in ``[start, end]``."""
     feats = stability_features(history, n, band, days)
-    run_dates = replay_run_dates(history, start, end)
-    lo, hi = run_dates.agg(F.min("run_date"), F.max("run_date")).first()
-    if lo is None:
-        return run_dates.select("run_date", F.lit(None).cast("string").alias("ticker"),
-                                F.lit(None).cast("bigint").alias("bars")).limit(0)
-
-    in_band = feats.where("in_band").select("ticker", "time")
+    # Every date that bounds a row's validity is a bar's, so days are handled by their number.
+    numbered = history.select("time").distinct().select("time", F.row_number().over(Window.orderBy("time")).alias("_i"))
     w = by_ticker_in_time()
-    counted = (in_band.withColumn("bars", F.row_number().over(w).cast("bigint"))
-               .withColumn("_next", F.lead("time").over(w)))
-    excluded = exclusion_dates(feats)
-    last = F.lit(hi).cast("date")
-    valid_end = F.least(F.coalesce(F.date_sub("_next", 1), last), last,
-                        F.coalesce(F.date_sub("excluded_from", 1), last))
-    valid_start = F.greatest(F.col("time"), F.lit(lo).cast("date"))
+    in_band = feats.where("in_band").select("ticker", "time").join(numbered, "time")
+    counted = in_band.select("ticker", "_i", F.row_number().over(w).cast("bigint").alias("bars"),
+                             F.lead("_i").over(w).alias("_next"))
+    excluded = (exclusion_dates(feats).join(numbered, F.col("excluded_from") == F.col("time"))
+                .select("ticker", F.col("_i").alias("_excluded")))
+    run_dates = replay_run_dates(history, start, end)
+    wanted = numbered.join(run_dates, F.col("time") == F.col("run_date")).select("_i", "run_date")
+    first, last = wanted.agg(F.min("_i"), F.max("_i")).first()
+    until = F.least(F.col("_next") - 1, F.col("_excluded") - 1, F.lit(last or 0))  # nulls don't count
     intervals = (counted.join(excluded, "ticker", "left")
-                 .select("ticker", "bars", valid_start.alias("_from"), valid_end.alias("_to"))
+                 .select("ticker", "bars", F.greatest("_i", F.lit(first or 1)).alias("_from"), until.alias("_to"))
                  .where(F.col("_from") <= F.col("_to")))
-    expanded = intervals.select("ticker", "bars", F.explode(F.sequence("_from", "_to")).alias("run_date"))
-    return (expanded.join(F.broadcast(run_dates), "run_date", "left_semi")
-            .select("run_date", "ticker", "bars"))
+    expanded = intervals.select("ticker", "bars", F.explode(F.sequence("_from", "_to")).alias("_i"))
+    return expanded.join(wanted, "_i").select("run_date", "ticker", "bars")
 
 
 def stable_growth_backtest(history: DataFrame, n: int = 5, band=0.05, days: int = 90) -> DataFrame:
     """``(as_of, ticker, growth, ma_range)`` for every as-of date in history."""
     feats = bar_features(history, n=n, days=days).select("ticker", "time", "close", "ma5")
     as_of_dates = history.select("time").distinct()
-    calendar_size(as_of_dates)
     spans = feats.groupBy("ticker").agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
     probes = (spans.select("ticker", F.explode(F.sequence("_lo", F.date_add("_hi", days))).alias("time"))
-              .join(F.broadcast(as_of_dates), "time", "left_semi")
+              .join(as_of_dates, "time", "left_semi")
               .join(feats.select("ticker", "time"), ["ticker", "time"], "left_anti")
               .select("ticker", "time", F.lit(None).cast("bigint").alias("close"),
                       F.lit(None).cast("double").alias("ma5"), F.lit(False).alias("_bar")))
@@ -116,14 +109,12 @@ def screen_turnover(history: DataFrame, start=None, end=None, **screen) -> DataF
     screen's result since the previous run date in ``[start, end]``.
 
     The first run date has nothing to compare with and reports no change.
-    Run dates are numbered over the broadcast run-date calendar (size
-    checked); each ticker's replay rows are then one window over the ticker
+    Run dates are numbered; each ticker's replay rows are then one window over the ticker
     (at most one row per run date), where a gap in the numbering before a
     row is an entry and a gap after it an exit on the next run date.
     """
     run_dates = replay_run_dates(history, start, end)
-    numbered = F.broadcast(run_dates.select(
-        "run_date", F.row_number().over(Window.orderBy("run_date")).alias("_i")))
+    numbered = run_dates.select("run_date", F.row_number().over(Window.orderBy("run_date")).alias("_i"))
     pairs = stability_screen_replay(history, start, end, **screen).select("run_date", "ticker")
     replayed = pairs.join(numbered, "run_date")
     w = Window.partitionBy("ticker").orderBy("_i")
