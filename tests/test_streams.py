@@ -120,6 +120,23 @@ def test_replace_screen_keeps_the_latest_good_file(spark, scratch):
     assert [(r.ticker, r.file_id) for r in run().collect()] == [("CCC", 3)]
 
 
+def test_a_screen_file_without_rows_still_wins_over_older_ones(spark, scratch):
+    src, table, t = f"{scratch}/uploads", f"{scratch}/screen", dt.datetime(2024, 1, 2)
+    head = "ticker,close,date,ma5\n"
+
+    def upload(file_id, hours, content, budget=100):
+        row = (file_id, "screen-results", "data/stable_screen.csv", t + dt.timedelta(hours=hours), head + content)
+        spark.createDataFrame([row], streams.LANDED_FILE_SCHEMA).write.mode("append").parquet(src)
+        uploads = streams.parquet_stream(spark, src, streams.LANDED_FILE_SCHEMA)
+        drain(arrivals.replace_screen(uploads, table, f"{scratch}/bad", f"{scratch}/_ck", budget))
+        return [r.ticker for r in VersionedTable(table).read(spark, arrivals.SCREEN_TABLE_SCHEMA).collect()]
+
+    assert upload(1, 5, "") == []
+    assert upload(2, 3, "OLD,1,2024-01-01,1.0\n") == []
+    assert upload(3, 6, "BAD,1,2024-01-01,1.0\nbroken\n", budget=0) == []
+    assert upload(4, 7, "NEW,1,2024-01-01,1.0\n") == ["NEW"]
+
+
 def test_append_bar_files_quarantines_over_budget(spark, scratch):
     src = f"{scratch}/uploads"
     header = "time,open,high,low,close,volume,ticker"

@@ -8,8 +8,9 @@ Tables live under an output folder:
 ``screen``                  the coded screen result, replaced atomically per run
 ``screen_csv``              the same result as one headed CSV file
 
-Every write replaces exactly the partitions it covers (dynamic partition
-overwrite), so rerunning a day leaves the tables as a single run would.
+Every write replaces the days it covers: those with rows by dynamic partition
+overwrite, those that lost all their rows by an empty partition.  Rerunning a day
+leaves the tables as a single run would.
 """
 
 from __future__ import annotations
@@ -30,10 +31,9 @@ BAR_SCHEMA = "time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, vol
 SCREEN_SCHEMA = "ticker STRING, close BIGINT, date STRING, ma5 DOUBLE"
 
 
-def write_history(bars: DataFrame, path: str) -> None:
-    """Write bars into the history table, replacing only the days they cover."""
-    sinks.write_table(sinks.by_day(bars.select(*BAR_COLUMNS).withColumn("day", F.col("time"))),
-                      path, mode="overwrite", partition_by=["day"])
+def write_history(bars: DataFrame, path: str, covers: tuple | None = None) -> None:
+    """Write bars into the history table, replacing the days they hold and the range they cover."""
+    sinks.write_days(bars, path, "parquet", covers)
 
 
 def read_history(spark: SparkSession, path: str, end=None) -> DataFrame:
@@ -45,8 +45,8 @@ def read_history(spark: SparkSession, path: str, end=None) -> DataFrame:
 
 
 def write_errors(errors: DataFrame, path: str, run_label: str) -> None:
-    sinks.write_table(errors.withColumn("run_date", F.lit(run_label)), path, mode="overwrite",
-                      partition_by=["run_date"])
+    """Replace one run's error ledger, also by an empty one."""
+    sinks.write_table(errors, os.path.join(path, f"run_date={run_label}"))
 
 
 def backfill(feed: DataFrame, listing: DataFrame, out: str, start=None, end=None) -> DataFrame:
@@ -55,7 +55,7 @@ def backfill(feed: DataFrame, listing: DataFrame, out: str, start=None, end=None
     raw = feed_ops.between_days(feed, start, end)
     current = feed_ops.current_bars(raw)
     history = feed_ops.listed(current, listing).select(*BAR_COLUMNS)
-    write_history(history, os.path.join(out, "history"))
+    write_history(history, os.path.join(out, "history"), (start, end))
     label = f"{start or 'all'}_{end or 'all'}"
     write_errors(quality.ingest_errors(current, listing, start, end), os.path.join(out, "errors"), label)
     return read_history(feed.sparkSession, os.path.join(out, "history"))
@@ -75,7 +75,7 @@ def latest_landing_rows(feed: DataFrame, listing: DataFrame, start=None, end=Non
 
 def land_days(feed: DataFrame, listing: DataFrame, landing: str, start=None, end=None) -> DataFrame:
     """Land each day in range as a headed CSV folder, replacing only those days."""
-    sinks.land_days(latest_landing_rows(feed, listing, start, end), landing)
+    sinks.land_days(latest_landing_rows(feed, listing, start, end), landing, (start, end))
     return read_landing(feed.sparkSession, landing, start, end)
 
 
@@ -93,8 +93,8 @@ def refresh(feed: DataFrame, listing: DataFrame, run_date, out: str) -> DataFram
     day_feed = feed_ops.between_days(feed, run_date, run_date)
     current = feed_ops.current_bars(day_feed)
     day_bars = feed_ops.listed(current, listing).select(*BAR_COLUMNS).persist()
-    sinks.land_days(day_bars, os.path.join(out, "landing"))
-    write_history(day_bars, os.path.join(out, "history"))
+    sinks.land_days(day_bars, os.path.join(out, "landing"), (run_date, run_date))
+    write_history(day_bars, os.path.join(out, "history"), (run_date, run_date))
     write_errors(quality.ingest_errors(current, listing, run_date, run_date), os.path.join(out, "errors"),
                  str(run_date))
     day_bars.unpersist()

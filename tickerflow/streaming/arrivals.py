@@ -17,6 +17,8 @@ from tickerflow.operators import loads
 from tickerflow.sources.versioned import VersionedTable
 from tickerflow.streaming.runner import batch_folder, start_batches
 
+#: Names the file a screen table came from; kept apart, because that file may have no rows.
+SCREEN_SOURCE_SCHEMA = "modified_at TIMESTAMP, file_id BIGINT"
 SCREEN_TABLE_SCHEMA = "ticker STRING, close BIGINT, date STRING, ma5 DOUBLE, file_id BIGINT, modified_at TIMESTAMP"
 
 
@@ -58,24 +60,25 @@ def replace_screen(uploads: DataFrame, table: str, quarantine: str, checkpoint:
     earlier file.  The replacement is a new committed version of a
     :class:`VersionedTable`, never a half-written folder.
     """
-    target = VersionedTable(table)
+    target, source = VersionedTable(table), VersionedTable(f"{table.rstrip('/')}_source")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         files = loads.screen_files(batch).persist()
-        rows, verdicts = loads.passing_screen_rows(files)
+        rows, verdicts = loads.passing_screen_rows(files, budget)
         stamped = verdicts.join(files.select("file_id", "modified_at"), "file_id")
         (stamped.where(~F.col("loads")).select("file_id", "modified_at", "good", "bad")
          .write.mode("overwrite").parquet(batch_folder(quarantine, batch, batch_id)))
         best = (stamped.where("loads")
                 .agg(F.max(F.struct("modified_at", "file_id")).alias("_b")).first()["_b"])
         if best is not None:
-            # the table always holds exactly one file's rows, so one row names it
-            last = target.read(spark, SCREEN_TABLE_SCHEMA).select("modified_at", "file_id").first()
+            last = source.read(spark, SCREEN_SOURCE_SCHEMA).first()
             if last is None or (best["modified_at"], best["file_id"]) > (last["modified_at"], last["file_id"]):
                 chosen = (rows.where(F.col("file_id") == F.lit(best["file_id"]))
                           .select(*SCREEN_FIELDS, "file_id", F.lit(best["modified_at"]).alias("modified_at")))
-                target.replace(chosen, batch_id)
+                # Rows first: if the job stops in between, the replay replaces them by the same file's.
+                target.replace_next(chosen)
+                source.replace_next(spark.createDataFrame([(best["modified_at"], best["file_id"])], SCREEN_SOURCE_SCHEMA))
         files.unpersist()
 
     return start_batches(uploads, handle, checkpoint, available_now, "replace_screen")
