@@ -5,8 +5,12 @@ The bars and tickers are made up for these tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from tickerflow.operators import feed as feed_ops
+from tickerflow.operators import loads, screens
 from tickerflow.plans import daily
-from tickerflow.sources import sinks
+from tickerflow.sources import sinks, tables
 
 FEED = "time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, ticker STRING, source_file STRING, landed_at TIMESTAMP"
 DAY, NEXT = dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -40,6 +44,17 @@ def test_a_relanded_day_keeps_no_old_rows(spark, scratch):
     assert [r.time for r in daily.read_landing(spark, scratch).collect()] == [NEXT]
 
 
+def test_screen_over_uploaded_files(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.01"
+    found = {(r.ticker, r.date, r.close) for r in daily.screen_uploaded_files(spark, root).collect()}
+    backfill = tables.feed(spark, root).where(F.col("source_file") == daily.BACKFILL_FILE).select(*tables.BAR_COLUMNS, "landed_at")
+    files = tables.landed_files(spark, root)
+    rows, _ = loads.passing_bar_rows(loads.daily_bar_files(files))
+    uploads = rows.join(files, "file_id").select(*tables.BAR_COLUMNS, F.col("modified_at").alias("landed_at"))
+    direct = screens.stability_screen(feed_ops.current_bars(backfill.unionByName(uploads)))
+    assert found and found == {(r.ticker, r.date, r.close) for r in direct.collect()}
+
+
 def test_csv_text_is_written_as_it_is(spark, scratch):
     tickers = [" AB ", " ", "C"]
     sinks.write_snapshot(spark.createDataFrame([(t, 1) for t in tickers], "ticker STRING, close BIGINT"), f"{scratch}/csv", files=1)

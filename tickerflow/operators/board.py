@@ -65,7 +65,7 @@ def publish_values(board: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def cooled_alerts(board: DataFrame, watchlist: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Drop alerts with a cool-down of one local hour per ticker.
+    """One drop alert per ticker and local clock hour.
 
     The hourly watch polls the board several times within a second or two;
     of the alerts a ticker raises within one local hour only the first (ties
@@ -113,9 +113,9 @@ def board_vwap(board: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per watched ticker and local day, the volume-weighted average board price.
 
     A poll's ``total_volume`` is the day's volume so far, so the volume traded
-    at about a poll's price is its increase over the ticker's previous poll
-    of the day (the whole total for the first poll).  ``vwap`` is
-    ``sum(price * added) / sum(added)``; decreases count as nothing, halted
+    at about a poll's price is its increase over the day's highest total so
+    far (the whole total for the first poll), so a total that dips and comes
+    back adds nothing.  ``vwap`` is ``sum(price * added) / sum(added)``; halted
     rows (NULL price or volume) are skipped, and a day without added volume
     has a NULL ``vwap``.
 
@@ -129,8 +129,8 @@ def board_vwap(board: DataFrame, watchlist: DataFrame) -> DataFrame:
              .agg(F.min("polled_at").alias("polled_at"), F.max("price").alias("price"),
                   F.max("total_volume").alias("total_volume"))
              .withColumn("day", F.to_date(local_stamp(F.col("polled_at")))))
-    w = Window.partitionBy("ticker", "day").orderBy("polled_at", "poll_id")
-    added = F.greatest(F.col("total_volume") - F.coalesce(F.lag("total_volume").over(w), F.lit(0)), F.lit(0))
+    before = Window.partitionBy("ticker", "day").orderBy("polled_at", "poll_id").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.col("total_volume") - F.coalesce(F.max("total_volume").over(before), F.lit(0)), F.lit(0))
     traded = polls.withColumn("added", added)
     return (traded.groupBy("ticker", "day")
             .agg(F.count(F.lit(1)).alias("polls"), F.sum("added").alias("traded_volume"),

@@ -27,7 +27,7 @@ from tickerflow.sources.tables import BAR_COLUMNS
 
 #: Tie-breaks after the latest landing and the greatest close.  Only the
 #: columns a job keeps take part, so narrow jobs scan and shuffle less.
-_TIE_BREAKS = ["open", "high", "low", "volume", "source_file"]
+_TIE_BREAKS = ["volume", "open", "high", "low", "source_file"]
 
 
 def resolution_key(columns: list[str]) -> list[str]:

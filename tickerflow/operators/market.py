@@ -28,6 +28,20 @@ def market_breadth(history: DataFrame) -> DataFrame:
                  F.sum("volume").alias("total_volume")))
 
 
+def sector_breadth(history: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Per bar time and sector: advancers, decliners and unchanged.
+
+    Tickers without a row or with a NULL sector in ``sectors`` count as
+    ``unclassified``.  Counts combine map-side, so a large sector is no hot key.
+    """
+    moves = with_prev_close(history).join(sectors.select("ticker", "sector"), "ticker", "left")
+    close, prev = F.col("close"), F.col("prev_close")
+    return (moves.groupBy("time", F.coalesce("sector", F.lit("unclassified")).alias("sector"))
+            .agg(F.count(F.when(close > prev, 1)).alias("advancers"),
+                 F.count(F.when(close < prev, 1)).alias("decliners"),
+                 F.count(F.when(close == prev, 1)).alias("unchanged")))
+
+
 def ticker_performance(window_bars: DataFrame) -> DataFrame:
     """First and last close, change, range, volume and bar count per ticker.
 

@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import feed as feed_ops
-from tickerflow.operators import quality, screens
+from tickerflow.operators import loads, quality, screens
 from tickerflow.session import prepare, run_folder
 from tickerflow.sources import sinks, tables
+from tickerflow.sources.files import register_views
 from tickerflow.sources.tables import BAR_COLUMNS
 from tickerflow.sources.versioned import VersionedTable
 
 BAR_SCHEMA = "time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, ticker STRING"
+#: The file that seeds the history; daily files follow it.
+BACKFILL_FILE = "one_year_data/bars_1y.csv"
 SCREEN_SCHEMA = "ticker STRING, close BIGINT, date STRING, ma5 DOUBLE"
 
 
@@ -132,6 +135,38 @@ def daily_refresh(spark: SparkSession, root: str, run_date=None) -> DataFrame:
     return refresh(feed, listing, run_date, out)
 
 
+def screen_files(backfill: DataFrame, files: DataFrame, out: str) -> DataFrame:
+    """The coded screen over bar files as they arrived: a backfill and every upload since.
+
+    ``backfill`` has the bar columns and ``landed_at``.  Good lines of uploads within
+    their budget land as headed CSV under ``out/uploads``, refused uploads are listed in
+    ``out/refused``, both sources make up the view ``arrived_bars``, and the result
+    replaces the table ``out/screen``.
+    """
+    spark = files.sparkSession
+    uploads = loads.daily_bar_files(files)
+    rows, verdicts = loads.passing_bar_rows(uploads)
+    sinks.write_table(verdicts.where(~F.col("loads")).join(uploads.select("file_id", "file_name"), "file_id"),
+                      os.path.join(out, "refused"))
+    landing = os.path.join(out, "uploads")
+    rows.hint("rebalance", "file_id").write.options(**sinks.CSV_AS_IS).partitionBy("file_id").csv(landing)
+    landed = (spark.read.option("header", True).schema(f"{BAR_SCHEMA}, file_id BIGINT").csv(landing)
+              .join(uploads.select("file_id", F.col("modified_at").alias("landed_at")), "file_id"))
+    columns = [*BAR_COLUMNS, "landed_at"]
+    register_views(spark, arrived_bars=backfill.select(*columns).unionByName(landed.select(*columns)))
+    bars = feed_ops.current_bars(spark.sql("SELECT time, ticker, close, landed_at FROM arrived_bars"))
+    table = VersionedTable(os.path.join(out, "screen"))
+    table.replace_next(screens.stability_screen(bars))
+    return table.read(spark, SCREEN_SCHEMA)
+
+
+def screen_uploaded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Screen the one-year backfill file together with every daily bar CSV uploaded since."""
+    prepare(spark)
+    backfill = tables.feed(spark, root).where(F.col("source_file") == BACKFILL_FILE)
+    return screen_files(backfill, tables.landed_files(spark, root), run_folder(spark, "screen-files"))
+
+
 def audit_bars(current: DataFrame, listing: DataFrame, quarantine: str, clean: str) -> DataFrame:
     """Split current bars into a quarantine table (with their broken rules) and a clean table."""
     ruled = quality.quality_rules(current, listing).persist()

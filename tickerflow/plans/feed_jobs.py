@@ -94,12 +94,6 @@ def bar_revisions(spark: SparkSession, root: str) -> DataFrame:
     return quality.bar_revisions(tables.feed(spark, root))
 
 
-def bar_quality_audit(spark: SparkSession, root: str) -> DataFrame:
-    prepare(spark)
-    current = feed_ops.current_bars(tables.feed(spark, root))
-    return quality.bar_quality_audit(current, tables.listing(spark, root))
-
-
 def ticker_coverage(spark: SparkSession, root: str) -> DataFrame:
     prepare(spark)
     days = calendar.bar_days(tables.read_table(spark, root, "daily_bars", ["ticker", "time"]))
@@ -121,6 +115,12 @@ def market_breadth(spark: SparkSession, root: str) -> DataFrame:
     return market.market_breadth(load_history(spark, root, columns=SCREEN_INPUT + ["volume"]))
 
 
+def sector_breadth(spark: SparkSession, root: str) -> DataFrame:
+    """Daily breadth grouped by the sector of each ticker."""
+    sectors = tables.read_table(spark, root, "ticker_sectors", ["ticker", "sector"])
+    return market.sector_breadth(load_history(spark, root, columns=SCREEN_INPUT), sectors)
+
+
 def ticker_performance(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Per-ticker performance over ``[start, end]`` (default: all history)."""
     return market.ticker_performance(load_history_between(spark, root, start, end))

@@ -4,8 +4,8 @@ WITH cur AS (
   SELECT time, open, high, low, close, volume, ticker, source_file, landed_at FROM (
     SELECT *, row_number() OVER (PARTITION BY ticker, time
                                  ORDER BY landed_at DESC, close DESC NULLS LAST,
-                                          open DESC NULLS LAST, high DESC NULLS LAST,
-                                          low DESC NULLS LAST, volume DESC NULLS LAST) AS rn
+                                          volume DESC NULLS LAST, open DESC NULLS LAST,
+                                          high DESC NULLS LAST, low DESC NULLS LAST) AS rn
     FROM daily_bars) WHERE rn = 1
 ),
 hist AS (

@@ -8,7 +8,8 @@ dayed AS (
   SELECT *, CAST(timezone('UTC', polled_at) + INTERVAL 7 HOUR AS DATE) AS day FROM polls
 ),
 traded AS (
-  SELECT *, greatest(total_volume - coalesce(lag(total_volume) OVER (PARTITION BY ticker, day ORDER BY polled_at, poll_id), 0), 0) AS added
+  SELECT *, greatest(total_volume - coalesce(max(total_volume) OVER (PARTITION BY ticker, day ORDER BY polled_at, poll_id
+                                                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0), 0) AS added
   FROM dayed
 )
 SELECT ticker, day, count(*) AS polls, sum(added) AS traded_volume,
