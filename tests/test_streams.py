@@ -95,6 +95,11 @@ def test_latest_quote_upsert_over_batches(spark, scratch):
     drain(topic.upsert_latest(streams.parquet_stream(spark, src, MSG_SCHEMA), table, ck))
     got = {r.ticker: (r.price, r.message_id) for r in VersionedTable(table).read(spark, topic.LATEST_SCHEMA).collect()}
     assert got == {"A": (10, 1), "B": (7, 3)}
+    # a new checkpoint counts its batches from 0 again, and they still count
+    drop_messages(spark, src, [(4, t, "B", payload("B", 8, "2024-01-02 09:30:00"))])
+    drain(topic.upsert_latest(streams.parquet_stream(spark, src, MSG_SCHEMA), table, f"{scratch}/_ck2"))
+    got = {r.ticker: r.price for r in VersionedTable(table).read(spark, topic.LATEST_SCHEMA).collect()}
+    assert got == {"A": 10, "B": 8}
 
 
 def test_replace_screen_keeps_the_latest_good_file(spark, scratch):

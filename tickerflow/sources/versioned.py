@@ -5,7 +5,9 @@ only when ``n`` is appended to the table's commit log (``_commits``, itself a
 small Parquet table).  Readers take the greatest committed version, so they
 see either the old or the new contents, never a half-written folder; a
 rerun of version ``n`` after a crash overwrites the uncommitted folder.
-Writers name versions by streaming batch id, which keeps replays idempotent.
+Each commit also records its writer and that writer's batch number.  A batch at or
+below the writer's last committed one is a replay and changes nothing; a writer with
+a new checkpoint, whose batches start at 0 again, goes on from the current version.
 """
 
 from __future__ import annotations
@@ -15,7 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _next_version(log: DataFrame | None, writer: str, batch: int) -> int | None:
+    """The version that a writer's batch makes, or None if that batch is committed already."""
+    if log is None:
+        return 0
+    last, own = log.agg(F.max("version"), F.max(F.when(F.col("writer") == writer, F.col("batch")))).first()
+    if own is not None and own >= batch:
+        return None
+    return 0 if last is None else last + 1
+
+
 class VersionedTable:
+    LOG = "version BIGINT, writer STRING, batch BIGINT"
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
@@ -26,12 +40,16 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version:012d}"
 
-    def current_version(self, spark: SparkSession) -> int | None:
+    def _log(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.log_path).agg(F.max("version")).first()[0]
+            return spark.read.schema(self.LOG).parquet(self.log_path)
         except AnalysisException:
             return None
 
+    def current_version(self, spark: SparkSession) -> int | None:
+        log = self._log(spark)
+        return None if log is None else log.agg(F.max("version")).first()[0]
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The committed contents, or an empty frame of ``schema`` before the first commit."""
         version = self.current_version(spark)
@@ -39,22 +57,24 @@ class VersionedTable:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.version_path(version))
 
-    def replace(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and commit it, unless a later version is committed."""
+    def replace(self, df: DataFrame, batch: int, writer: str = "") -> None:
+        """Write ``df`` as the next version and commit it, unless the writer's batch is a replay."""
         spark = df.sparkSession
-        current = self.current_version(spark)
-        if current is not None and current >= version:
-            return
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        spark.createDataFrame([(int(version),)], "version BIGINT").write.mode("append").parquet(self.log_path)
+        version = _next_version(self._log(spark), writer, batch)
+        if version is not None:
+            self._commit(df, version, batch, writer)
 
     def replace_next(self, df: DataFrame) -> int:
         """Commit ``df`` as the version after the current one; returns that version."""
         current = self.current_version(df.sparkSession)
         version = 0 if current is None else current + 1
-        self.replace(df, version)
+        self._commit(df, version, version, "")
         return version
 
+    def _commit(self, df: DataFrame, version: int, batch: int, writer: str) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+        df.sparkSession.createDataFrame([(version, writer, batch)], self.LOG).write.mode("append").parquet(self.log_path)
+
 
 class DateVersionedTable:
     """A table replaced date partition by date partition, with a commit log.
@@ -71,6 +91,8 @@ class DateVersionedTable:
     bounded by the calendar.
     """
 
+    LOG = "version BIGINT, part DATE, writer STRING, batch BIGINT"
+
     def __init__(self, path: str, column: str = "day"):
         self.path = path.rstrip("/")
         self.column = column
@@ -84,14 +106,10 @@ class DateVersionedTable:
 
     def _log(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.schema("version BIGINT, part DATE").parquet(self.log_path)
+            return spark.read.schema(self.LOG).parquet(self.log_path)
         except AnalysisException:
             return None
 
-    def latest_version(self, spark: SparkSession) -> int | None:
-        log = self._log(spark)
-        return None if log is None else log.agg(F.max("version")).first()[0]
-
     def current_parts(self, spark: SparkSession, parts=None) -> list[tuple]:
         """``(partition, version)`` of the current version of every partition (or of ``parts``)."""
         log = self._log(spark)
@@ -111,17 +129,16 @@ class DateVersionedTable:
         return (spark.read.schema(f"{full}, v BIGINT").option("basePath", self.path)
                 .parquet(*paths).drop("v"))
 
-    def replace_parts(self, df: DataFrame, version: int, parts=None) -> None:
-        """Write ``df`` as ``version`` of the partitions it holds, and commit.
+    def replace_parts(self, df: DataFrame, batch: int, parts=None, writer: str = "") -> None:
+        """Write ``df`` as the next version of the partitions it holds, and commit.
 
         ``parts`` lists those partitions when the caller knows them already;
         otherwise they are read from ``df`` (kept cached for the write).  A
-        version at or below the latest committed one is a replay and is
-        skipped.
+        batch at or below the writer's last committed one is skipped.
         """
         spark = df.sparkSession
-        latest = self.latest_version(spark)
-        if latest is not None and latest >= version:
+        version = _next_version(self._log(spark), writer, batch)
+        if version is None:
             return
         staged = df if parts is not None else df.persist()
         if parts is None:
@@ -129,7 +146,7 @@ class DateVersionedTable:
         if parts:
             (staged.hint("rebalance", self.column).write.mode("overwrite").partitionBy(self.column)
              .parquet(self.version_path(version)))
-            (spark.createDataFrame([(int(version), d) for d in parts], "version BIGINT, part DATE")
+            (spark.createDataFrame([(version, d, writer, batch) for d in parts], self.LOG)
              .coalesce(1).write.mode("append").parquet(self.log_path))
         if staged is not df:
             staged.unpersist()

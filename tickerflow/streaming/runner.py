@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+def query_id(batch: DataFrame) -> str:
+    """The id of the streaming query that a micro-batch belongs to; its checkpoint keeps it."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def batch_folder(table: str, batch: DataFrame, batch_id: int) -> str:
     """The folder of one micro-batch's output inside ``table``.
 
@@ -15,8 +20,7 @@ def batch_folder(table: str, batch: DataFrame, batch_id: int) -> str:
     names the query, whose id the checkpoint keeps: a replay overwrites its own
     batch, and a new checkpoint never overwrites an older one's.
     """
-    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{table.rstrip('/')}/query={query}/batch={batch_id:012d}"
+    return f"{table.rstrip('/')}/query={query_id(batch)}/batch={batch_id:012d}"
 
 
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

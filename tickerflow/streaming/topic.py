@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.operators import quotes as q
 from tickerflow.sources.versioned import DateVersionedTable, VersionedTable
-from tickerflow.streaming.runner import batch_folder, start_batches
+from tickerflow.streaming.runner import batch_folder, query_id, start_batches
 
 LATEST_SCHEMA = "ticker STRING, time TIMESTAMP_NTZ, price BIGINT, message_id BIGINT"
 SNAPSHOT_SCHEMA = "ticker STRING, hour_start TIMESTAMP_NTZ, time TIMESTAMP_NTZ, price BIGINT"
@@ -108,7 +108,7 @@ def upsert_latest(messages: DataFrame, table: str, checkpoint: str, available_no
         spark = batch.sparkSession
         current = target.read(spark, LATEST_SCHEMA)
         merged = q.latest_per_ticker(current.unionByName(q.latest_per_ticker(batch)))
-        target.replace(merged, batch_id)
+        target.replace(merged, batch_id, query_id(batch))
 
     return start_batches(_good_quotes(messages, spread), handle, checkpoint, available_now, "latest_quotes")
 
@@ -136,7 +136,7 @@ def upsert_snapshots(messages: DataFrame, table: str, checkpoint: str,
         merged = (both.groupBy("ticker", "hour_start", "day").agg(first)
                   .select("ticker", "hour_start", F.col("_f.time").alias("time"), F.col("_f.price").alias("price"),
                           "day"))
-        target.replace_parts(merged, batch_id, days)
+        target.replace_parts(merged, batch_id, days, query_id(batch))
         fresh.unpersist()
 
     return start_batches(_good_quotes(messages, spread), handle, checkpoint, available_now, "hourly_snapshots")
