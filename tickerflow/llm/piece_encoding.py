@@ -221,7 +221,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 own = batch.slice(at, 256)
-                texts = processor.decode(own.column(2).to_pylist(), num_threads=1)
+                ids, ends = own.column(2).values.to_numpy(), own.column(2).offsets.to_numpy()
+                texts = processor.decode([ids[a:b].tolist() for a, b in zip(ends, ends[1:])], num_threads=1)
                 texts = [t if part else t[1:] for t, part in zip(texts, own.column(1).to_pylist())]
                 yield pa.record_batch([*own.columns, pa.array(texts, pa.string())], ["doc_id", "part", "ids", "text"])
 
