@@ -160,3 +160,9 @@ def test_board_vwap_weights_by_added_volume(spark):
     got = {(r.ticker, r.day): (r.polls, r.traded_volume, r.vwap) for r in board.board_vwap(board_rows, watch).collect()}
     assert got == {("VIX", dt.date(2024, 4, 1)): (3, 40, (100 * 10 + 110 * 30) / 40),
                    ("VIX", dt.date(2024, 4, 2)): (1, 0, None)}
+
+
+def test_board_columns_keep_their_own_headers(spark):
+    polls = spark.createDataFrame([(1, dt.datetime(2024, 4, 1, 3), "A", 5)], "poll_id BIGINT, polled_at TIMESTAMP, `Mã CP` STRING, `Giá` BIGINT")
+    row = board.normalize_board(polls, ticker="Mã CP", price="Giá").first()
+    assert (row.ticker, row.price, row.time) == ("A", 5, dt.datetime(2024, 4, 1, 10))

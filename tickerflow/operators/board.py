@@ -15,9 +15,13 @@ from tickerflow.operators.quotes import alerts, with_expected
 POLL_HOURS = (3, 8)
 
 
-def normalize_board(board: DataFrame) -> DataFrame:
-    """Board rows as quotes: ``poll_id, ticker, price, time`` (local time, whole seconds)."""
-    return board.select("poll_id", "ticker", "price", local_stamp(F.col("polled_at")).alias("time"))
+def normalize_board(board: DataFrame, ticker: str = "ticker", price: str = "price") -> DataFrame:
+    """Board rows as quotes: ``poll_id, ticker, price, time`` (local time, whole seconds).
+
+    ``ticker`` and ``price`` name the board's own columns, exactly as its header has them.
+    """
+    own = {column: F.col(f"`{column.replace('`', '``')}`") for column in (ticker, price)}
+    return board.select("poll_id", own[ticker].alias("ticker"), own[price].alias("price"), local_stamp(F.col("polled_at")).alias("time"))
 
 
 def priced_board(board: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -46,20 +46,16 @@ def board_stream(spark: SparkSession, root: str, max_files: int | None = None) -
     return parquet_stream(spark, table_path(root, "board_polls"), BOARD_SCHEMA, max_files)
 
 
-def bucket_stream(spark: SparkSession, folder: str, bucket: str, clean_source: str = "off",
-                  archive_dir: str | None = None) -> DataFrame:
+def bucket_stream(spark: SparkSession, folder: str, bucket: str) -> DataFrame:
     """Uploads dropped into a bucket folder, one row per file with its whole text.
 
-    ``clean_source`` is Spark's file-source option (``off``, ``delete`` or
-    ``archive``): loaded files are removed or moved after their batch
-    commits.  ``file_name`` is the object path below ``folder``; ``file_id``
-    is derived from path and modification time, so a re-upload under the
-    same name is a new upload.
+    ``file_name`` is the object path below ``folder``; ``file_id`` is derived from path
+    and modification time, so a re-upload under the same name is a new upload.  Uploads
+    are never deleted here: Spark's own clean-up removes every file that a stream has
+    read, also those that failed to load or that another loader takes.
     """
     reader = (spark.readStream.format("text").option("wholetext", True)
-              .option("recursiveFileLookup", True).option("cleanSource", clean_source))
-    if archive_dir:
-        reader = reader.option("sourceArchiveDir", archive_dir)
+              .option("recursiveFileLookup", True))
     raw = reader.load(folder)
     tail = folder.split("://", 1)[-1].rstrip("/")
     path = F.col("_metadata.file_path")
