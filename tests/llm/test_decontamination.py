@@ -49,11 +49,12 @@ def made_up(rng):
     return docs + [(100, None), (101, ""), (102, "É é solo É"), (103, "a b c d e f g h " * 9000)], items
 
 
-def test_matches_a_direct_search(spark):
+@pytest.mark.parametrize("most_broadcast", [0, 1000])
+def test_matches_a_direct_search(spark, most_broadcast):
     docs, items = made_up(random.Random(3))
     d = spark.createDataFrame([(i, t, "x", None) for i, t in docs], "doc_id BIGINT, text STRING, size STRING, hash INT")
     b = spark.createDataFrame([(i, t, 1) for i, t in items], "item_id BIGINT, text STRING, doc_id INT")
-    found = {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in contamination(d, b).collect()}
+    found = {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in contamination(d, b, most_broadcast).collect()}
     assert found == direct(docs, items)
 
 

@@ -8,7 +8,9 @@ are joined first, as narrow rows; only documents with hits are read again, their
 windows cut out around the hits and joined on the words themselves, so hash
 collisions cannot add anything.
 
-Every join is left to Spark's size check: small sides are broadcast, others shuffled.
+Up to ``BROADCAST_HITS`` hits are broadcast to the texts they lie in, which then stay
+where they are; more are joined by a shuffle.  Other joins are left to Spark's own
+size check.
 
 Defined cases: a null or wordless text has no words and no hits; items without
 words contain nothing; items without an item_id count for hits but are not listed;
@@ -28,6 +30,9 @@ from tickerflow.llm.storage import stored
 WINDOW = 10
 GRAM = 5
 
+#: Hits of two numbers each; with their documents' ids they take at most about 50 MB.
+BROADCAST_HITS = 1_000_000
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: What lies between words: ASCII characters other than digits and letters.
 GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -89,7 +94,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         F.col("anchor.hash").alias("hash"), (F.col("anchor.at") - 1).alias("offset"))
 
 
-def shared_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
+def shared_windows(documents: DataFrame, windows: DataFrame, most_broadcast: int = BROADCAST_HITS) -> DataFrame:
     """``doc_id``, ``start``, ``size`` and ``window`` of every benchmark window inside a document."""
     sizes = [row.size for row in windows.select("size").distinct().collect()]  # at most WINDOW numbers
     if not sizes:
@@ -103,7 +108,10 @@ def shared_windows(documents: DataFrame, windows: DataFrame) -> DataFrame:
         .select("doc_id", F.struct((F.col("at") - F.col("offset")).alias("start"), "size").alias("hit"))
         .where("hit.start > 0").groupBy("doc_id").agg(F.collect_set("hit").alias("hits"))
     )
-    cut = texts.join(stored(hits, "anchor-hits"), "doc_id").select("doc_id", F.explode(
+    hits = stored(hits, "anchor-hits")
+    if (hits.agg(F.sum(F.size("hits"))).first()[0] or 0) <= most_broadcast:
+        hits = F.broadcast(hits)
+    cut = texts.join(hits, "doc_id").select("doc_id", F.explode(
         let(words_of(F.col("text")), lambda words: F.transform("hits", lambda hit: F.struct(
             hit["start"].alias("start"), hit["size"].alias("size"),
             _window_text(words, hit["start"], hit["size"]).alias("window"))))).alias("cut"))
@@ -121,14 +129,14 @@ def _covered(runs: Column) -> Column:
     return F.aggregate(runs, start, step, lambda state: state["words"])
 
 
-def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(documents: DataFrame, benchmark: DataFrame, most_broadcast: int = BROADCAST_HITS) -> DataFrame:
     """How much of each document occurs in the benchmark.
 
     Returns doc_id, ``n_words``, ``n_hit`` (words inside a shared window),
     ``items`` (ids of the items found) and ``contaminated``.
     """
     windows = stored(benchmark_windows(benchmark), "benchmark-windows")
-    shared = stored(shared_windows(documents, windows), "shared-windows")
+    shared = stored(shared_windows(documents, windows, most_broadcast), "shared-windows")
     hit = shared.groupBy("doc_id").agg(_covered(F.sort_array(F.collect_set(F.struct("start", "size")))).alias("n_hit"))
     items = (
         shared.select("doc_id", "size", "window").distinct()
