@@ -185,3 +185,35 @@ def test_snapshots_merge_day_by_day_and_survive_restarts(spark, scratch):
     assert run() == expected
     versions = dict(DateVersionedTable(table).current_parts(spark))
     assert versions[dt.date(2024, 1, 3)] < versions[dt.date(2024, 1, 2)]
+
+
+def test_replay_after_a_missing_commit_keeps_its_messages(spark, scratch):
+    src, out = f"{scratch}/topic", f"{scratch}/out 100%/a b"
+    t = dt.datetime(2024, 1, 2, 3, 0)
+    watch = spark.createDataFrame([("A", 100)], "ticker STRING, expected_price BIGINT")
+    drop_messages(spark, src, [(1, t, "A", payload("A", 10, "2024-01-02 10:00:00")), (2, t, "A", "no base64!")])
+
+    def run():
+        stream = streams.parquet_stream(spark, src, MSG_SCHEMA)
+        drain(topic.ingest_quotes(stream, f"{out}/quotes", f"{out}/rejects", f"{scratch}/_ck"))
+        drain(topic.stream_alerts(stream, watch, f"{out}/alerts", f"{scratch}/_ck-alerts"))
+        return [[r.message_id for r in spark.read.parquet(f"{out}/{name}").collect()] for name in ("quotes", "rejects", "alerts")]
+
+    assert run() == [[1], [2], [1]]
+    for checkpoint in ("_ck", "_ck-alerts"):  # as if the jobs had stopped just before their commit
+        for name in ("0", ".0.crc"):
+            os.remove(f"{scratch}/{checkpoint}/commits/{name}")
+    assert run() == [[1], [2], [1]]
+
+
+def test_lists_only_files_whose_rows_are_stored(spark, scratch):
+    src, t = f"{scratch}/uploads", dt.datetime(2024, 1, 2)
+    bars = '[{"time": "2024-01-02", "close": 5, "ticker": "A"}]'
+    uploads = [(1, "market-landing", "output.json", t, bars), (2, "market-landing", "output.json", t, bars + "]} junk"),
+               (3, "market-landing", "archive/output.json", t, bars), (4, "market-landing", "output.json", t, "[" + ",".join("7" * 51) + "]")]
+    spark.createDataFrame(uploads, streams.LANDED_FILE_SCHEMA).write.parquet(src)
+    stream = streams.parquet_stream(spark, src, streams.LANDED_FILE_SCHEMA)
+    tables = {name: f"{scratch}/{name}" for name in ("table", "quarantine", "checkpoint", "loaded")}
+    drain(arrivals.append_json_files(stream, **tables))
+    found = {name: {r.file_id for r in spark.read.parquet(tables[name]).collect()} for name in ("table", "quarantine", "loaded")}
+    assert found == {"table": {1}, "quarantine": {2, 4}, "loaded": {1}}

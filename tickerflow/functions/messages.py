@@ -35,10 +35,15 @@ def one_document(text: Column) -> Column:
 
     The reader stops after the first complete document and ignores what follows.
     Inside an array everything counts: trailing text breaks the array, and a second
-    document makes it longer.
+    document makes it longer.  Only text with a closing bracket can end that array
+    itself, so such text must also be good as the value of a field.
+
+    If an object repeats a key, the last one counts (:func:`tickerflow.session.prepare`).
     """
     wrapped = F.from_json(F.concat(F.lit('{"d":['), text, F.lit("]}")), "d array<variant>", STRICT_JSON)
-    return F.when(F.size(wrapped["d"]) == 1, F.get(wrapped["d"], F.lit(0)))
+    value = F.from_json(F.concat(F.lit('{"d":'), text, F.lit("}")), "d string", STRICT_JSON)["d"]
+    whole = ~F.contains(text, F.lit("]")) | value.isNotNull()
+    return F.when((F.size(wrapped["d"]) == 1) & whole, F.get(wrapped["d"], F.lit(0)))
 
 
 def variant_field(v: Column, name: str) -> Column:

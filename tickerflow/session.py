@@ -14,11 +14,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PINNED_CONF = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
+
 #: Settings a production session should carry.  Adaptive execution re-plans
 #: joins from measured shuffle sizes (broadcast only what is proven small),
 #: coalesces small partitions and splits skewed ones.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
+RECOMMENDED_CONF = PINNED_CONF | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -46,9 +47,10 @@ def build_session(master: str | None = None, app_name: str = "tickerflow",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; the library's clock maths needs it."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Pin what results depend on: UTC for clock maths, and the last of repeated JSON keys counts."""
+    for key, value in PINNED_CONF.items():
+        if spark.conf.get(key) != value:
+            spark.conf.set(key, value)
     return spark
 
 

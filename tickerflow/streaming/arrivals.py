@@ -4,6 +4,11 @@ Each micro-batch holds the uploads that arrived since the last one.  Budgets
 are decided per file by an aggregate on ``file_id``; a failing file
 contributes nothing and is written, with its bad-record count, to a
 quarantine table so that it never blocks the stream.
+
+Uploads are not deleted once they have loaded: this library removes nothing that
+it did not make.  Appending loads can write a ``loaded`` list of the files whose rows
+are stored; only those are safe to delete, by whoever owns the bucket.  Files that
+failed, or that no loader takes, are never on it.
 """
 
 from __future__ import annotations
@@ -22,31 +27,33 @@ SCREEN_SOURCE_SCHEMA = "modified_at TIMESTAMP, file_id BIGINT"
 SCREEN_TABLE_SCHEMA = "ticker STRING, close BIGINT, date STRING, ma5 DOUBLE, file_id BIGINT, modified_at TIMESTAMP"
 
 
-def _append_handler(select_files, passing, table: str, quarantine: str):
+def _append_handler(select_files, passing, table: str, quarantine: str, loaded: str | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = select_files(batch).persist()
         rows, verdicts = passing(files)
         verdicts = verdicts.persist()
         rows.write.mode("overwrite").parquet(batch_folder(table, batch, batch_id))
-        (verdicts.where(~F.col("loads")).join(files.select("file_id", "file_name", "modified_at"), "file_id")
-         .select("file_id", "file_name", "modified_at", "good", "bad")
-         .write.mode("overwrite").parquet(batch_folder(quarantine, batch, batch_id)))
+        named = (verdicts.join(files.select("file_id", "bucket", "file_name", "modified_at"), "file_id")
+                 .select("file_id", "bucket", "file_name", "modified_at", "good", "bad", "loads"))
+        named.where("NOT loads").drop("bucket", "loads").write.mode("overwrite").parquet(batch_folder(quarantine, batch, batch_id))
+        if loaded:  # last, when the rows are safe
+            named.where("loads").drop("loads").write.mode("overwrite").parquet(batch_folder(loaded, batch, batch_id))
         verdicts.unpersist()
         files.unpersist()
     return handle
 
 
-def append_bar_files(uploads: DataFrame, table: str, quarantine: str, checkpoint: str,
-                     budget: int = loads.BUDGETS["daily_csv"], available_now: bool = True) -> StreamingQuery:
+def append_bar_files(uploads: DataFrame, table: str, quarantine: str, checkpoint: str, budget: int = loads.BUDGETS["daily_csv"],
+                     available_now: bool = True, loaded: str | None = None) -> StreamingQuery:
     """Append the good lines of each arriving daily bar CSV, within ``budget`` bad lines per file."""
-    handler = _append_handler(loads.daily_bar_files, lambda f: loads.passing_bar_rows(f, budget), table, quarantine)
+    handler = _append_handler(loads.daily_bar_files, lambda f: loads.passing_bar_rows(f, budget), table, quarantine, loaded)
     return start_batches(uploads, handler, checkpoint, available_now, "append_bar_files")
 
 
-def append_json_files(uploads: DataFrame, table: str, quarantine: str, checkpoint: str,
-                      budget: int = loads.BUDGETS["json_rows"], available_now: bool = True) -> StreamingQuery:
+def append_json_files(uploads: DataFrame, table: str, quarantine: str, checkpoint: str, budget: int = loads.BUDGETS["json_rows"],
+                      available_now: bool = True, loaded: str | None = None) -> StreamingQuery:
     """Append the good elements of each arriving ``output.json``, within ``budget`` bad elements."""
-    handler = _append_handler(loads.json_row_files, lambda f: loads.passing_json_rows(f, budget), table, quarantine)
+    handler = _append_handler(loads.json_row_files, lambda f: loads.passing_json_rows(f, budget), table, quarantine, loaded)
     return start_batches(uploads, handler, checkpoint, available_now, "append_json_files")
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerflow.operators import quotes as q
+from tickerflow.sources.sinks import by_day
 from tickerflow.sources.versioned import DateVersionedTable, VersionedTable
-from tickerflow.streaming.runner import batch_folder, query_id, start_batches
+from tickerflow.streaming.runner import query_id, start_batches
 
 LATEST_SCHEMA = "ticker STRING, time TIMESTAMP_NTZ, price BIGINT, message_id BIGINT"
 SNAPSHOT_SCHEMA = "ticker STRING, hour_start TIMESTAMP_NTZ, time TIMESTAMP_NTZ, price BIGINT"
@@ -31,21 +32,23 @@ def _write_new(rows: DataFrame, tables: dict[str, DataFrame], batch: DataFrame,
 
     ``tables`` maps each table's path to the part of ``rows`` that it takes.  A
     redelivered message repeats its publish time, so only the stored ids of the
-    batch's publish days count, however late a message is; a batch's files span few
-    days, and the scan skips those that hold none of them.  The batch's own
-    folder doesn't count: a replay writes it again.
+    batch's publish days count, however late a message is.  Tables are laid out by
+    publish day, then query and batch: only the folders of those days are listed and
+    read.  The batch's own rows don't count, because a replay writes them again.
     """
-    days = [r.day for r in rows.select("day").distinct().collect()]
+    days = sorted(str(r.day) for r in rows.select("day").distinct().collect())
+    query = query_id(batch)
     for path, own in tables.items():
-        folder = batch_folder(path, batch, batch_id)
         try:
-            stored = batch.sparkSession.read.schema("message_id BIGINT, day DATE").option("basePath", path).parquet(path)
-            earlier = stored.where(F.col("day").isin(days) & ~F.col("_metadata.file_path").contains(folder.split("/", 3)[-1]))
+            stored = (batch.sparkSession.read.schema("message_id BIGINT, day DATE, query STRING, batch BIGINT")
+                      .option("basePath", path).parquet(f"{path}/day={{{','.join(days)}}}"))
+            earlier = stored.where((F.col("query") != query) | (F.col("batch") != batch_id))
             own = own.join(earlier.select("message_id"), "message_id", "left_anti").select(*own.columns)
-        except AnalysisException as error:  # the first batch finds no table
+        except AnalysisException as error:  # no earlier batch has these days
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-        own.write.mode("overwrite").parquet(folder)
+        (by_day(own.withColumns({"query": F.lit(query), "batch": F.lit(batch_id).cast("long")})).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "query", "batch").parquet(path))
 
 
 def _distinct_decoded(batch: DataFrame) -> DataFrame:
