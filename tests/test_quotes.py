@@ -5,6 +5,7 @@ The messages below are made up for the tests; some are deliberately corrupt.
 
 import base64
 import datetime as dt
+import random
 
 import pytest
 from hypothesis import given, settings, strategies as st
@@ -166,3 +167,33 @@ def test_board_columns_keep_their_own_headers(spark):
     polls = spark.createDataFrame([(1, dt.datetime(2024, 4, 1, 3), "A", 5)], "poll_id BIGINT, polled_at TIMESTAMP, `Mã CP` STRING, `Giá` BIGINT")
     row = board.normalize_board(polls, ticker="Mã CP", price="Giá").first()
     assert (row.ticker, row.price, row.time) == ("A", 5, dt.datetime(2024, 4, 1, 10))
+
+
+def test_episodes_match_a_plain_walk(spark):
+    rng = random.Random(2)
+    start = dt.datetime(2024, 1, 2, 9)
+    rows = []
+    for i in range(3000):  # most quotes are of one ticker; hours without quotes and equal times occur
+        ticker = rng.choice("AAAAAAB")
+        low = rng.random() < (0.95 if (i // 200) % 2 else 0.3)
+        rows.append((i, ticker, rng.randrange(50, 90) if low else 100, start + dt.timedelta(minutes=20 * rng.randrange(1500))))
+    rows += [(5000, "C", 50, start), (5001, "D", 100, start), (5002, "E", None, start), (5003, "E", 50, start + dt.timedelta(days=9))]
+    quotes = spark.createDataFrame(rows, "message_id BIGINT, ticker STRING, price BIGINT, time TIMESTAMP_NTZ")
+    watch = spark.createDataFrame([(t, 100) for t in "ABCDE"], WATCH_SCHEMA)
+
+    expected, low_before = [], {}
+    for i, ticker, price, time in sorted(rows, key=lambda r: (r[1], r[3], r[0])):
+        drop = None if price is None else (100 - price) / 100 * 100.0
+        low = drop is not None and drop >= 10
+        if low and low_before.get(ticker):
+            episode = expected[-1]
+            episode[3:6] = time, episode[4] + 1, max(episode[5], drop)
+        elif low:
+            expected.append([i, ticker, time, time, 1, drop, None])
+        elif low_before.get(ticker):
+            expected[-1][6] = time
+        low_before[ticker] = low
+    priced = q.with_expected(quotes, watch)
+    got = sorted(tuple(r) for r in q.drop_episodes(priced).collect())
+    assert got == sorted(map(tuple, expected)) and len(got) > 50
+    assert sum(r[4] for r in got) == q.alerts(priced).count()

@@ -13,7 +13,7 @@ before its shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.clock import hour_start, is_weekday, local_to_instant
@@ -97,6 +97,38 @@ def alerts(priced: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
             .withColumn("message", alert_message(F.col("ticker"), F.col("pct_drop"))))
 
 
+def drop_episodes(priced: DataFrame, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """Unbroken runs of quotes that sit ``threshold`` percent or more below the expected price.
+
+    ``priced`` comes from :func:`with_expected`.  A ticker's quotes are ordered by time and
+    message.  Stretches of low and other quotes are found within slices of one hour, so that
+    a heavily quoted ticker is spread over tasks.  Only the first and the last stretch of a
+    slice can go on in another one; those few rows are joined ticker by ticker.
+    """
+    own = Window.partitionBy("ticker", "_hour").orderBy("time", "message_id")
+    low = F.coalesce(F.col("pct_drop") >= F.lit(float(threshold)), F.lit(False))
+    quotes = priced.select("ticker", "time", "message_id", "pct_drop", low.alias("_low"), F.date_trunc("hour", "time").alias("_hour"))
+    turns = quotes.withColumn("_turn", F.coalesce((F.lag("_low").over(own) != F.col("_low")).cast("int"), F.lit(0)))
+    stretches = (turns.withColumn("_n", F.sum("_turn").over(own)).groupBy("ticker", "_hour", "_n").agg(
+        F.first("_low").alias("_low"), F.min(F.struct("time", "message_id")).alias("_start"), F.max("time").alias("end_time"),
+        F.count("*").alias("quotes"), F.max("pct_drop").alias("max_drop")))
+    in_slice = Window.partitionBy("ticker", "_hour").orderBy("_n")
+    placed = stretches.withColumn("_next", F.lead("_start.time").over(in_slice))
+    inner = placed.where("_low AND _n > 0 AND _next IS NOT NULL")
+
+    by_ticker = Window.partitionBy("ticker").orderBy("_hour", "_n")
+    edges = placed.where("_n = 0 OR _next IS NULL").withColumn("_next", F.coalesce("_next", F.lead("_start.time").over(by_ticker)))
+    goes_on = F.lag("_low").over(by_ticker) & (F.lag("_hour").over(by_ticker) != F.col("_hour"))
+    joined = (edges.withColumn("_begins", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+              .withColumn("_episode", F.sum("_begins").over(by_ticker)).where("_low")
+              .groupBy("ticker", "_episode").agg(
+                  F.min("_start").alias("_start"), F.max("end_time").alias("end_time"), F.sum("quotes").alias("quotes"),
+                  F.max("max_drop").alias("max_drop"), F.max_by("_next", F.struct("_hour", "_n")).alias("_next")))
+    columns = [F.col("_start.message_id").alias("first_message_id"), "ticker", F.col("_start.time").alias("start_time"),
+               "end_time", "quotes", "max_drop", F.col("_next").alias("recovered_at")]
+    return inner.select(*columns).unionByName(joined.select(*columns))
+
+
 def reject_summary(messages: DataFrame) -> DataFrame:
     """Rejects per UTC publish day and reason."""
     rejects = decoded(messages).where(F.col("reason").isNotNull())

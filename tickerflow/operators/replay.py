@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators.feed import by_ticker_in_time
 from tickerflow.operators.indicators import bar_features
-from tickerflow.operators.screens import stability_features
+from tickerflow.operators.screens import stability_features, stability_screen
 
 
 def exclusion_dates(features: DataFrame) -> DataFrame:
@@ -76,11 +76,15 @@ def stability_screen_replay(history: DataFrame, start=None, end=None,
 def stable_growth_backtest(history: DataFrame, n: int = 5, band=0.05, days: int = 90) -> DataFrame:
     """``(as_of, ticker, growth, ma_range)`` for every as-of date in history."""
     feats = bar_features(history, n=n, days=days).select("ticker", "time", "close", "ma5")
-    as_of_dates = history.select("time").distinct()
-    spans = feats.groupBy("ticker").agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
-    probes = (spans.select("ticker", F.explode(F.sequence("_lo", F.date_add("_hi", days))).alias("time"))
-              .join(as_of_dates, "time", "left_semi")
-              .join(feats.select("ticker", "time"), ["ticker", "time"], "left_anti")
+    # Probes go from a bar to the ticker's next one, over numbered days: a far-off date adds one day, not millions.
+    numbered = history.select("time").distinct().select("time", F.row_number().over(Window.orderBy("time")).alias("_i"))
+    last = numbered.agg(F.coalesce(F.max("_i"), F.lit(0))).first()[0]
+    after = feats.select("ticker", "time").join(numbered, "time").select(
+        "ticker", F.col("time").alias("_bar_time"), F.col("_i").alias("_from"),
+        F.lead("_i", 1, last + 1).over(Window.partitionBy("ticker").orderBy("_i")).alias("_next"))
+    probes = (after.where("_next > _from + 1")
+              .select("ticker", "_bar_time", F.explode(F.sequence(F.col("_from") + 1, F.col("_next") - 1)).alias("_i"))
+              .join(numbered, "_i").where(F.col("time") <= F.date_add("_bar_time", days))
               .select("ticker", "time", F.lit(None).cast("bigint").alias("close"),
                       F.lit(None).cast("double").alias("ma5"), F.lit(False).alias("_bar")))
     rows = feats.withColumn("_bar", F.lit(True)).unionByName(probes)
@@ -126,3 +130,68 @@ def screen_turnover(history: DataFrame, start=None, end=None, **screen) -> DataF
     return (entered.unionByName(left).join(numbered, "_i")
             .select("run_date", "ticker", "change"))
 
+
+def screen_outcomes(history: DataFrame, days: int = 90, **screen) -> DataFrame:
+    """How the documented screen's picks of each day did afterwards, next to the whole market.
+
+    A bar's outcome is the return up to the ticker's first bar dated at least ``days`` days
+    later; there is none without such a bar, or with a missing or zero close.  Returns for each
+    day: ``market`` and ``picks`` (bars with an outcome), ``market_return`` and ``pick_return``
+    (their means), and ``rising_picks``.
+    """
+    # Latest bars first, so that the frame only grows and its last row is the nearest later bar.
+    later = Window.partitionBy("ticker").orderBy(-F.unix_date("time")).rangeBetween(Window.unboundedPreceding, -days)
+    outcome = F.try_divide((F.col("_later") - F.col("close")).cast("double"), F.col("close").cast("double"))
+    outcomes = history.select("ticker", "time", "close", F.last("close").over(later).alias("_later")).select(
+        "ticker", F.col("time").alias("as_of"), outcome.alias("outcome"))
+    picked = stable_growth_backtest(history, **screen).select("as_of", "ticker", F.lit(True).alias("picked"))
+    pick = F.when(F.col("picked"), F.col("outcome"))
+    return outcomes.join(picked, ["as_of", "ticker"], "left").groupBy("as_of").agg(
+        F.count("outcome").alias("market"), F.avg("outcome").alias("market_return"), F.count(pick).alias("picks"),
+        F.avg(pick).alias("pick_return"), F.count_if(pick > 0).alias("rising_picks"))
+
+
+def known_bars(feed: DataFrame) -> DataFrame:
+    """``ticker, time, close`` and the days ``_from`` up to before ``_to`` on whose evening it was the current close.
+
+    A landing day counts as a whole, and the greatest close of the latest landing wins.
+    """
+    daily = (feed.groupBy("ticker", "time", F.to_date("landed_at").alias("_from"))
+             .agg(F.max(F.struct("landed_at", "close")).alias("_best")))
+    following = Window.partitionBy("ticker", "time").orderBy("_from")
+    return daily.select("ticker", "time", F.col("_best.close").alias("close"), "_from", F.lead("_from").over(following).alias("_to"))
+
+
+def stale_runs(bars: DataFrame, run_dates: DataFrame, first_run) -> DataFrame:
+    """``ticker`` and ``run_date`` wherever some bar up to that day was missing, or had another close than today."""
+    final = bars.where("_to IS NULL").select("ticker", "time", F.col("close").alias("_final"))
+    other = bars.join(final, ["ticker", "time"]).where(~F.col("close").eqNullSafe(F.col("_final"))).select(
+        "ticker", F.greatest("time", "_from").alias("_from"), "_to")
+    missing = bars.groupBy("ticker", "time").agg(F.min("_from").alias("_to")).select("ticker", F.col("time").alias("_from"), "_to")
+    spans = missing.unionByName(other).select("ticker", F.greatest("_from", F.lit(first_run)).alias("_from"), "_to").where("_from < _to")
+    days = spans.select("ticker", F.explode(F.sequence("_from", F.date_sub("_to", 1))).alias("run_date")).distinct()
+    return days.join(run_dates, "run_date", "left_semi")
+
+
+def outdated_screen_runs(bars: DataFrame, first_run, **screen) -> DataFrame:
+    """Past daily runs of the coded screen that would give a ticker other rows today.
+
+    ``bars`` comes from :func:`known_bars`; runs count from the day ``first_run``.  A run saw what
+    had landed by the end of its day, so it can only differ from today's where some bar up to then
+    has landed or changed since.  Both screens are evaluated for those tickers and days alone,
+    in one pass: each ticker, run and state of knowledge is a series of its own.
+
+    Returns ``run_date``, ``ticker``, and how many rows the screen gave then and gives now.
+    """
+    run_dates = bars.select(F.col("time").alias("run_date")).where(F.col("run_date") >= F.lit(first_run)).distinct()
+    seen = bars.join(stale_runs(bars, run_dates, first_run), "ticker").where(F.col("time") <= F.col("run_date"))
+    then = (F.col("_from") <= F.col("run_date")) & (F.col("_to").isNull() | (F.col("_to") > F.col("run_date")))
+    states = F.filter(F.array(F.when(then, "then"), F.when(F.col("_to").isNull(), "now")), lambda s: s.isNotNull())
+    series = seen.select("ticker", "run_date", "time", "close", F.explode(states).alias("state")).select(
+        F.struct("ticker", "run_date", "state").alias("ticker"), "time", "close")
+    rows = stability_screen(series, **screen).select("ticker.*", F.xxhash64("close", "date", "ma5").alias("_row"))
+    is_then = F.col("state") == "then"
+    return rows.groupBy("run_date", "ticker").agg(
+        F.count_if(is_then).alias("bars_then"), F.count_if(~is_then).alias("bars_now"),
+        # Rows of one side have different dates, so equal sets leave nothing.
+        F.bit_xor("_row").alias("_left")).where("bars_then <> bars_now OR _left <> 0").drop("_left")

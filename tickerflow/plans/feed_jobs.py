@@ -132,12 +132,33 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def stability_screen_replay(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """The coded screen as each run date in ``[start, end]`` would have returned it."""
-    history = load_history(spark, root, end, columns=SCREEN_INPUT)
+    history = _stored(load_history(spark, root, end, columns=SCREEN_INPUT), "history")
     return replay.stability_screen_replay(history, start, end)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a narrow table once for a job that reads it several times."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def outdated_screen_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Daily screen runs to repeat, because bars landed late or were revised after them."""
+    prepare(spark)
+    feed = tables.read_table(spark, root, "daily_bars", ["ticker", "time", "close", "landed_at"])
+    first_run = feed.agg(F.to_date(F.min("landed_at"))).first()[0]
+    bars = _stored(replay.known_bars(feed_ops.listed(feed, tables.listing(spark, root))), "known-bars")
+    return replay.outdated_screen_runs(bars, first_run)
+
+
+def screen_outcomes(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """What followed the documented screen's picks of each day, next to the whole market."""
+    return replay.screen_outcomes(_stored(load_history(spark, root, columns=SCREEN_INPUT), "history"), days)
+
+
 def stable_growth_backtest(spark: SparkSession, root: str) -> DataFrame:
-    return replay.stable_growth_backtest(load_history(spark, root, columns=SCREEN_INPUT))
+    return replay.stable_growth_backtest(_stored(load_history(spark, root, columns=SCREEN_INPUT), "history"))
 
 
 def top_movers(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
@@ -152,5 +173,5 @@ def return_volatility(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def screen_turnover(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """Tickers entering and leaving the coded screen's result from one run date to the next."""
-    history = load_history(spark, root, end, columns=SCREEN_INPUT)
+    history = _stored(load_history(spark, root, end, columns=SCREEN_INPUT), "history")
     return replay.screen_turnover(history, start, end)

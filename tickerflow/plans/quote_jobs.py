@@ -54,6 +54,11 @@ def _alerting(spark: SparkSession, root: str) -> DataFrame:
     return q.alerts(q.with_expected(_good(spark, root), tables.watchlist(spark, root)))
 
 
+def drop_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """How long each watched ticker stayed well below its expected price, and when it recovered."""
+    return q.drop_episodes(q.with_expected(_good(spark, root), tables.watchlist(spark, root)))
+
+
 def alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return q.alert_daily_summary(_alerting(spark, root))
 

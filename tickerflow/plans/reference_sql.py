@@ -31,6 +31,7 @@ _PREFIXES = {
     "hourly_snapshots": _QUOTES,
     "alert_daily_summary": _QUOTES,
     "alert_stream": _QUOTES,
+    "drop_episodes": _QUOTES,
     "ingest_quote_messages": _QUOTES,
     "late_quote_report": _QUOTES,
     "watchlist_audit": _QUOTES,
