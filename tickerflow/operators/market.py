@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.functions.prices import pct_drop
 from tickerflow.operators.indicators import daily_returns, with_prev_close
 
 #: Rank accuracy of the approximate quantiles: the relative rank error is
@@ -91,3 +92,22 @@ def top_movers(history: DataFrame, k: int = 5) -> DataFrame:
             .withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= k)
             .select("time", "side", F.col("rank").cast("int").alias("rank"), "ticker", "prev_close", "close", "ret"))
+
+
+def ticker_dashboard(listing: DataFrame, history: DataFrame, stable: DataFrame, latest: DataFrame, watchlist: DataFrame,
+                     days: int = 90) -> DataFrame:
+    """One row per listed ticker: recent price history, screen result and latest quote.
+
+    ``change_pct`` compares the last close with the first one of the ``days`` days before it.
+    ``stable`` has the tickers that the coded screen returns, ``latest`` each ticker's latest quote.
+    """
+    recent = (history.withColumn("last_time", F.max("time").over(Window.partitionBy("ticker")))
+              .where(F.col("time") >= F.date_sub("last_time", days)).groupBy("ticker").agg(
+                  F.max("time").alias("last_time"), F.max_by("close", "time").alias("last_close"), F.min_by("close", "time").alias("_first")))
+    change = F.try_divide((F.col("last_close") - F.col("_first")).cast("double"), F.col("_first").cast("double")) * F.lit(100.0)
+    return (listing.select("ticker").join(recent, "ticker", "left")
+            .join(stable.select("ticker", F.lit(True).alias("_stable")).distinct(), "ticker", "left")
+            .join(latest.select("ticker", F.col("time").alias("quote_time"), "price"), "ticker", "left")
+            .join(watchlist.select("ticker", "expected_price"), "ticker", "left")
+            .select("ticker", "last_time", "last_close", change.alias("change_pct"), F.coalesce("_stable", F.lit(False)).alias("stable"),
+                    "quote_time", "price", "expected_price", pct_drop(F.col("price"), F.col("expected_price")).alias("pct_drop")))

@@ -24,7 +24,7 @@ from tickerflow.operators import feed as feed_ops
 from tickerflow.operators import loads, quality, screens
 from tickerflow.session import prepare, run_folder
 from tickerflow.sources import sinks, tables
-from tickerflow.sources.files import register_views
+from tickerflow.sources.files import read_bars, register_views
 from tickerflow.sources.tables import BAR_COLUMNS
 from tickerflow.sources.versioned import VersionedTable
 
@@ -83,9 +83,7 @@ def land_days(feed: DataFrame, listing: DataFrame, landing: str, start=None, end
 
 
 def read_landing(spark: SparkSession, landing: str, start=None, end=None) -> DataFrame:
-    df = spark.read.option("header", True).schema(BAR_SCHEMA + ", day DATE").csv(landing)
-    df = feed_ops.between_days(df, start, end, column="day")
-    return df.select(*BAR_COLUMNS)
+    return feed_ops.between_days(read_bars(spark, landing), start, end)
 
 
 def refresh(feed: DataFrame, listing: DataFrame, run_date, out: str) -> DataFrame:
@@ -150,7 +148,7 @@ def screen_files(backfill: DataFrame, files: DataFrame, out: str) -> DataFrame:
                       os.path.join(out, "refused"))
     landing = os.path.join(out, "uploads")
     rows.hint("rebalance", "file_id").write.options(**sinks.CSV_AS_IS).partitionBy("file_id").csv(landing)
-    landed = (spark.read.option("header", True).schema(f"{BAR_SCHEMA}, file_id BIGINT").csv(landing)
+    landed = (spark.read.options(**sinks.CSV_AS_IS).schema(f"{BAR_SCHEMA}, file_id BIGINT").csv(landing)
               .join(uploads.select("file_id", F.col("modified_at").alias("landed_at")), "file_id"))
     columns = [*BAR_COLUMNS, "landed_at"]
     register_views(spark, arrived_bars=backfill.select(*columns).unionByName(landed.select(*columns)))

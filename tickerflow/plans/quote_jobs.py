@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tickerflow.operators import board as board_ops
 from tickerflow.operators import feed as feed_ops
+from tickerflow.operators import market, screens
 from tickerflow.operators import quotes as q
+from tickerflow.plans.screening import SCREEN_INPUT, load_history
 from tickerflow.session import prepare
 from tickerflow.sources import tables
 
@@ -59,6 +61,14 @@ def drop_episodes(spark: SparkSession, root: str) -> DataFrame:
     return q.drop_episodes(q.with_expected(_good(spark, root), tables.watchlist(spark, root)))
 
 
+def ticker_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's table: price history, screen result and latest quote of each listed ticker."""
+    history = load_history(spark, root, columns=SCREEN_INPUT)
+    return market.ticker_dashboard(
+        tables.listing(spark, root), history, screens.stability_screen(history), latest_quote_per_ticker_batch(spark, root),
+        tables.watchlist(spark, root))
+
+
 def alert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return q.alert_daily_summary(_alerting(spark, root))
 

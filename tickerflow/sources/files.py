@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerflow.sources.sinks import CSV_AS_IS
 from tickerflow.sources.tables import BAR_COLUMNS
 
 BAR_SCHEMA = "time DATE, open BIGINT, high BIGINT, low BIGINT, close BIGINT, volume BIGINT, ticker STRING"
@@ -24,7 +25,7 @@ def read_bars(spark: SparkSession, paths: str | list[str], infer: bool = False)
     union: a day present in two inputs appears twice.  Lines that do not fit
     the schema give NULL fields (the reader's permissive mode).
     """
-    reader = spark.read.option("header", True).option("recursiveFileLookup", True)
+    reader = spark.read.options(**CSV_AS_IS).option("recursiveFileLookup", True)
     reader = reader.option("inferSchema", True) if infer else reader.schema(BAR_SCHEMA)
     df = reader.csv(paths if isinstance(paths, list) else [paths])
     return df.select(*BAR_COLUMNS)
