@@ -24,9 +24,10 @@ def without(documents: DataFrame, dropped: DataFrame, most_broadcast: int = 2_00
     """``documents`` less those whose doc_id is in the one column of ``dropped``.
 
     Up to ``most_broadcast`` ids (about 50 MB) are broadcast and the texts stay
-    where they are; more are joined by a shuffle.  Rows without a doc_id stay.
+    where they are; more are joined by a shuffle.  Rows without a doc_id stay, and rows that
+    share one stay or go together.
     """
     ids = stored(dropped.toDF("doc_id").distinct(), "dropped-ids")
     if ids.count() <= most_broadcast:
         ids = F.broadcast(ids)
-    return documents.join(ids, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(ids, documents["doc_id"] == ids["doc_id"], "left_anti")  # keeps the columns as they are

@@ -31,7 +31,10 @@ from tickerflow.llm.training import fit_logistic, fold, labelled_sample, predict
 
 #: Symbols of the closed word classes, in English, German, French and Spanish.
 WORD_CLASSES = {
-    "threat": "kill hurt destroy beat burn attack strangle töten umbringen verletzen tuer frapper détruire matar golpear destruir",
+    "threat": "kill kills killed killing hurt hurts hurting destroy destroys destroyed destroying beat beats beaten beating "
+              "burn burns burned burning attack attacks attacked attacking strangle strangles strangled strangling "
+              "töten töte tötet getötet umbringen umgebracht verletzen verletze verletzt tuer tue tuerai tué frapper frappe frapperai frappé "
+              "détruire détruis détruirai détruit matar mato mata mataré golpear golpeo golpea golpearé destruir destruyo destruye destruiré",
     "target": "you your yourself he she they them du dich ihr euch sie tu toi vous ils elles tú usted ustedes ellos ellas",
     "negation": "not never no isn aren don nicht kein keine nie ne pas jamais nunca jamás",
     "speech": "said says wrote called quoted claims sagte schrieb nannte dit écrit appelé dijo escribió llamó",
@@ -125,11 +128,12 @@ def _features(texts: DataFrame, insults: dict[str, float]) -> tuple[np.ndarray,
     return np.array(rows["x"].tolist()).reshape(len(rows), len(EVENTS) + 2), rows["toxic"].to_numpy(float)
 
 
-def learn_insults(texts: DataFrame, evidence: float = 18.0, most: int = 20_000) -> dict[str, float]:
+def learn_insults(texts: DataFrame, evidence: float = 18.0) -> dict[str, float]:
     """Words of ``text`` that mark ``toxic`` = 1, with their log odds.
 
     A word counts once a text.  It needs a log-likelihood ratio of ``evidence``
-    for being commoner in toxic texts, and the ``most`` strongest words are kept.
+    for being commoner in toxic texts, so it occurs in several of them: a bounded sample of
+    ``texts`` bounds the words that reach the driver.
     """
     totals = texts.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, clean = (float(n or 0) for n in totals)
@@ -148,7 +152,6 @@ def learn_insults(texts: DataFrame, evidence: float = 18.0, most: int = 20_000)
     chosen = (
         counts.withColumns({"ratio": ratio, "odds": odds})
         .where((F.col("ratio") >= evidence) & (F.col("odds") > 2))
-        .orderBy(F.desc("ratio"), "word").limit(most)
     )
     return {row.word: row.odds for row in chosen.select("word", "odds").collect()}
 
