@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.llm.storage import stored
+from tickerflow.llm.storage import slices, stored
 from tickerflow.llm.training import fit_logistic, fold, labelled_sample, predict_logistic
 
 #: Symbols of the closed word classes, in English, German, French and Spanish.
@@ -191,10 +191,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         insults, weights = shared.value
         scanner = Scanner(insults)
-        for batch in batches:
-            if batch.num_rows:
-                x = np.array([scanner.features(text.as_py()) for text in batch.column("text")])
-                yield batch.filter(pa.array(predict_logistic(weights, x) < threshold))
+        for batch in slices(batches):
+            x = np.array([scanner.features(text.as_py()) for text in batch.column("text")])
+            yield batch.filter(pa.array(predict_logistic(weights, x) < threshold))
 
     return documents.mapInArrow(run, documents.schema)
 
