@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import d, rows_of
 from tickerflow.functions.prices import deviation
 from tickerflow.operators import market, quality
-from tickerflow.plans import daily, loading
+from tickerflow.plans import daily, loading, quote_jobs
 from tickerflow.sources import streams
 from tickerflow.streaming import board
 from tickerflow.streaming.runner import drain
@@ -108,3 +108,10 @@ def test_dashboard(spark):
     assert {tuple(r) for r in table.collect()} == {
         ("A", d("2024-01-01"), 100, 25.0, True, dt.datetime(2024, 1, 2, 10), 90, 100, 10.0),
         ("B", d("2024-01-01"), None, None, False, None, None, 7, None), ("N", None, None, None, False, None, None, None, None)}
+
+
+def test_empty_tables_give_no_rows(spark, scratch):
+    for name, schema in (("board_polls", streams.BOARD_SCHEMA), ("landed_files", streams.LANDED_FILE_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (quote_jobs.missed_polls, loading.load_screen_csv, loading.load_json_rows, loading.scan_csv_detected):
+        assert job(spark, scratch).count() == 0

@@ -125,6 +125,8 @@ def missed_polls(spark: SparkSession, root: str, start=None, end=None) -> DataFr
     if start is None or end is None:
         lo, hi = board.agg(F.min(F.to_date("polled_at")), F.max(F.to_date("polled_at"))).first()
         start, end = start or lo, end or hi
+    if start is None or end is None:  # never polled
+        return spark.createDataFrame([], "day DATE, hour INT")
     return board_ops.missed_polls(board, start, end)
 
 
