@@ -5,6 +5,8 @@ Tables live under an output folder:
 ``landing/day=YYYY-MM-DD``  headed seven-column CSV, one folder per trading day
 ``history/day=YYYY-MM-DD``  Parquet bar history, partitioned by trading day
 ``errors/run_date=...``     error ledger of each ingest run
+``repairs``                 holes of the history, with the uploaded bars that fill them
+``open_holes``              the holes that no upload fills
 ``screen``                  the coded screen result, replaced atomically per run
 ``screen_csv``              the same result as one headed CSV file
 
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.operators import feed as feed_ops
-from tickerflow.operators import loads, quality, screens
+from tickerflow.operators import loads, quality, repair, screens
 from tickerflow.session import prepare, run_folder
 from tickerflow.sources import sinks, tables
 from tickerflow.sources.files import read_bars, register_views
@@ -165,6 +167,36 @@ def screen_uploaded_files(spark: SparkSession, root: str) -> DataFrame:
     return screen_files(backfill, tables.landed_files(spark, root), run_folder(spark, "screen-files"))
 
 
+def repair_history(current: DataFrame, listing: DataFrame, files: DataFrame, out: str) -> DataFrame:
+    """Fill holes of ``out/history`` from uploaded files, and list the open ones in ``out/open_holes``.
+
+    Holes are found in ``current``, the feed's bars, so a rerun finds and writes the same bars again.
+    Only days with a filled hole are rewritten; their complete bars stay.
+    """
+    spark = current.sparkSession
+    sinks.write_table(repair.repaired_holes(current, listing, files), os.path.join(out, "repairs"))
+    holes = spark.read.parquet(os.path.join(out, "repairs"))
+    sinks.write_table(holes.where("file_id IS NULL").select("ticker", "time", "hole"), os.path.join(out, "open_holes"))
+    filled = holes.where("file_id IS NOT NULL")
+    days = [r.time for r in filled.select("time").distinct().collect()]
+    if days:
+        history = os.path.join(out, "history")
+        stored = spark.read.schema(BAR_SCHEMA + ", day DATE").parquet(history).where(F.col("day").isin(days))
+        kept = stored.select(*BAR_COLUMNS).join(filled, ["ticker", "time"], "left_anti")
+        write_history(kept.unionByName(filled.select(*BAR_COLUMNS)), history)
+    return holes
+
+
+def repair_history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Seed a history table from the feed, then fill its holes from the files uploaded since."""
+    prepare(spark)
+    out = run_folder(spark, "repair")
+    listing = tables.listing(spark, root)
+    current = feed_ops.current_bars(tables.feed(spark, root)).select(*BAR_COLUMNS)
+    write_history(feed_ops.listed(current, listing), os.path.join(out, "history"))
+    return repair_history(current, listing, tables.landed_files(spark, root), out)
+
+
 def audit_bars(current: DataFrame, listing: DataFrame, quarantine: str, clean: str) -> DataFrame:
     """Split current bars into a quarantine table (with their broken rules) and a clean table."""
     ruled = quality.quality_rules(current, listing).persist()
