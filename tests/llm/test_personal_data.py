@@ -7,9 +7,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from tickerflow.llm.personal_data import (KINDS, SpanModel, base_spans, document_personal_data, find_personal_data,
-                                          find_spans, passes_luhn, redact, redact_text, train)
+from tickerflow.llm.personal_data import (KINDS, SpanModel, base_spans, document_personal_data, example_counts, examples,
+                                          find_personal_data, find_spans, passes_luhn, redact, redact_text, train)
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -95,6 +96,15 @@ def test_common_misses_are_added_too(spark, share):
     assert [again.thresholds, *(a.tolist() for t in again.trees for a in t)] == [model.thresholds, *(a.tolist() for t in model.trees for a in t)]
 
 
+def test_every_text_is_learned_from(spark):
+    rows = spark.range(30_000).selectExpr("concat('order ', 1000000 + id, ' paid') AS text")
+    once = spark.createDataFrame([("call +1 (212) 555-1234 now",), ("call +1 (212) 555-1234 now",)], "text STRING")
+    counts = example_counts(rows.unionByName(once)).groupBy("certain").agg(F.sum("n")).collect()
+    own = sum(sure for _, sure, _ in examples("call +1 (212) 555-1234 now"))
+    assert own and dict(map(tuple, counts))[1.0] == own
+    assert dict(map(tuple, counts))[0.0] >= 30_000
+
+
 def test_redaction(docs):
     assert redact_text("x a@b.co, +1 234 567 8901.", base_spans("x a@b.co, +1 234 567 8901.")) == "x [EMAIL], [PHONE]."
     assert redact_text("abcdef", [("ip", 1, 3), ("card", 2, 5)]) == "a[IP]f"

@@ -12,16 +12,18 @@ only rules out what the generators propose far more often than disguised finds l
 it.  A format is added however common it is.  Base spans always stay.
 
 Defined cases: a null text counts as empty; without finds to learn from nothing is
-added to the base spans.  Positions count code points, ends are exclusive.  Texts are
-sampled and split by a hash, so results don't depend on how a table is partitioned.
+added to the base spans.  Positions count code points, ends are exclusive.  All texts are
+learned from and split by a hash, so results don't depend on how a table is partitioned.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import batched
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -238,54 +240,74 @@ def _read_trees(spark: SparkSession, path: str, weights: list[float]) -> list[Tr
     return trees
 
 
-def train(documents: DataFrame, most_documents: int = 20_000, most_examples: int = 200_000, tolerance: float = 3.0) -> SpanModel:
-    """Fit on proposals in about ``most_documents`` documents, about ``most_examples`` at most, chosen by hashes.
-
-    A threshold admits what is proposed up to ``tolerance`` times as often as disguised finds look like it.
-    """
-    count = documents.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    texts = documents.where(draw < int(min(1.0, most_documents / max(count, 1)) * (1 << 30))).select("text").distinct()
+def example_counts(documents: DataFrame) -> DataFrame:
+    """``kind``, ``certain``, ``x``, ``held`` and ``n``: how often each form occurs in all texts, copies counted once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, held in zip(*batch.columns):
-                for part in batched(examples(text.as_py()), PROPOSALS):
+            for text, *keys in zip(*batch.columns):
+                for i, part in enumerate(batched(examples(text.as_py()), PROPOSALS)):
+                    found = Counter((span[0], float(sure), tuple(map(float, x))) for span, sure, x in part)
+                    kinds, sure, x = zip(*found)
                     yield pa.record_batch(
-                        [pa.array([s[0] for s, _, _ in part]), pa.array([float(sure) for _, sure, _ in part]),
-                         pa.array([[float(v) for v in x] for _, _, x in part], pa.list_(pa.float64())), pa.array([held.as_py()] * len(part))],
-                        ["kind", "certain", "x", "held"])
-
-    split = texts.select("text", (F.pmod(F.xxhash64(F.lit("held"), "text"), F.lit(3)) == 0).alias("held"))
-    rows = stored(split.mapInArrow(run, "kind string, certain double, x array<double>, held boolean"), "span-proposals")
-    # Equal rows are counted, not repeated: what is left is small, and each row of it is drawn or not by its hash.
-    rows = rows.groupBy("kind", "certain", "x", "held").agg(F.count("*").cast("double").alias("n"))
-    share = min(1.0, most_examples / max(rows.count(), 1))
-    drawn = rows.where(F.pmod(F.xxhash64("kind", "certain", "x", "held"), F.lit(1 << 30)) < int(share * (1 << 30))).toPandas()
-    if drawn.empty:
-        return SpanModel()
-    drawn["x"] = drawn["x"].map(tuple)
-    drawn = drawn.sort_values(["kind", "certain", "held", "x"], ignore_index=True)
+                        [*(pa.array([k.as_py()] * len(found), pa.int64()) for k in keys), pa.array([i] * len(found), pa.int32()), pa.array(kinds),
+                         pa.array(sure), pa.array(x, pa.list_(pa.float64())), pa.array(found.values(), pa.int64())],
+                        ["text_key", "draw", "part", "kind", "certain", "x", "n"])
+
+    keyed = documents.select("text", F.xxhash64("text"), F.xxhash64(F.lit("held"), "text"))
+    found = keyed.mapInArrow(run, "text_key bigint, draw bigint, part int, kind string, certain double, x array<double>, n bigint")
+    # Copies of a text give equal rows, which are small, so the texts themselves need no shuffle.
+    return found.distinct().groupBy("kind", "certain", "x", (F.pmod("draw", F.lit(3)) == 0).alias("held")).agg(F.sum("n").alias("n"))
+
+
+def train(documents: DataFrame, tolerance: float = 3.0) -> SpanModel:
+    """Fit on the proposals in all texts; those of every third text, chosen by a hash, calibrate the thresholds.
+
+    A threshold admits what is proposed up to ``tolerance`` times as often as disguised finds look like it.
+    """
+    spark = documents.sparkSession
+    forms = stored(example_counts(documents), "span-forms")
     # Both sides of a kind weigh the same, however common either is.
-    drawn["n"] /= drawn.groupby(["kind", "certain", "held"])["n"].transform("sum")
-    fitted = drawn[~drawn["held"]]
+    totals = forms.groupBy("kind", "certain", "held").agg(F.sum("n").alias("total"), F.count("*").alias("forms")).toPandas()
+    fitted = totals[~totals["held"]]
     if fitted["certain"].nunique() < 2:
         return SpanModel()
-    spark = documents.sparkSession
-    table = spark.createDataFrame(fitted[["certain", "n"]].assign(x=fitted["x"].map(list))).coalesce(1).select("certain", "n", array_to_vector("x").alias("features"))
-    ensemble = GBTClassifier(labelCol="certain", weightCol="n", maxIter=10, maxDepth=4, minInstancesPerNode=1, seed=0).fit(table)
+    size = int(fitted["forms"].sum())
+    weights = F.broadcast(spark.createDataFrame(fitted[["kind", "certain", "total"]]))
+    # Rows in a fixed order give the same trees however the table is partitioned.
+    table = (forms.where("NOT held").join(weights, ["kind", "certain"]).repartition(1 + size // 200_000, "x")
+             .sortWithinPartitions("kind", "certain", "x")
+             .select("certain", (F.col("n") / F.col("total")).alias("n"), array_to_vector("x").alias("features")))
+    # With fewer bins Spark would choose the places to cut from a part of the rows.
+    ensemble = GBTClassifier(labelCol="certain", weightCol="n", maxIter=10, maxDepth=4, minInstancesPerNode=1, seed=0,
+                             maxBins=max(32, isqrt(size) + 1)).fit(table)
     path = run_folder(spark, "span-model")
     ensemble.save(path)
     model = SpanModel(_read_trees(spark, path, ensemble.treeWeights))
+    return SpanModel(model.trees, _thresholds(forms.where("held"), model, tolerance))
 
-    held = drawn[drawn["held"]].copy()
-    held["score"] = model.margins(np.array(held["x"].tolist(), float).reshape(len(held), -1))
+
+def _thresholds(forms: DataFrame, model: SpanModel, tolerance: float) -> dict[str, float]:
+    """For each kind with finds, the score above which they outweigh the other proposals most."""
+    shared = forms.sparkSession.sparkContext.broadcast(model.trees)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = SpanModel(shared.value)
+        for batch in batches:
+            if batch.num_rows:
+                scores = own.margins(np.stack(batch.column(3).to_numpy(zero_copy_only=False)))
+                yield pa.record_batch([*batch.columns[:3], pa.array(scores)], ["kind", "certain", "n", "score"])
+
+    scored = forms.select("kind", "certain", "n", "x").mapInArrow(run, "kind string, certain double, n bigint, score double")
+    # Small trees give few different scores.
+    counts = scored.groupBy("kind", "certain", "score").agg(F.sum("n").alias("n")).toPandas().sort_values(["kind", "certain", "score"])
+    counts["n"] = counts["n"] / counts.groupby(["kind", "certain"])["n"].transform("sum")
     thresholds = {}
-    for kind, own in held.groupby("kind"):
+    for kind, own in counts.groupby("kind"):
         if own["certain"].any():
             gain = (own["n"] * np.where(own["certain"] > 0, tolerance, -1)).groupby(own["score"]).sum()
             thresholds[kind] = float(gain.sort_index(ascending=False).cumsum().idxmax())
-    return SpanModel(model.trees, thresholds)
+    return thresholds
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
