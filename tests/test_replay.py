@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import d
-from tickerflow.operators import replay, screens
+from tickerflow.operators import replay, screens, upkeep
 from tickerflow.operators.feed import current_bars, listed
 from tickerflow.plans.feed_jobs import outdated_screen_runs
 from tickerflow.plans.screening import load_history
@@ -104,6 +104,17 @@ def test_outdated_runs_by_hand(spark):
     assert got == {(d(days[3]), "B", 2, 3), (d(days[4]), "B", 3, 4), (d(days[6]), "C", 6, 6)}
 
 
+def test_a_long_open_hole_costs_no_run_of_its_own(monkeypatch):
+    judged, judge = [], upkeep._judge
+    monkeypatch.setattr(upkeep, "_judge", lambda *args: judged.append(args) or judge(*args))
+    days = range(19_000, 19_400)
+    versions = [(day, day, 100, 1) for day in days if day != days[1]] + [(days[-1] + 1, days[1], 100, 1)]
+    spans = replay.differing_runs(versions, replay.EPOCH + dt.timedelta(days[0]), 5, (1, 20), 90)
+    assert sum((high - low).days for low, high, *_ in spans) == 399
+    assert [s[2:] for s in spans] == [(n, n + 1) for n in range(399)]
+    assert len(judged) < 3 * len(days)
+
+
 def test_outcomes_match_a_plain_search(history):
     rows = [(r.ticker, r.time, r.close) for r in history.collect()]
     picks = {(r.as_of, r.ticker) for r in replay.stable_growth_backtest(history).collect()}

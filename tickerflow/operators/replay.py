@@ -21,12 +21,18 @@ evaluated there.  Work is linear in history plus probes.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.functions.prices import ratio
 from tickerflow.operators.feed import by_ticker_in_time
 from tickerflow.operators.indicators import bar_features
-from tickerflow.operators.screens import stability_features, stability_screen
+from tickerflow.operators.screens import stability_features
+from tickerflow.operators.upkeep import JudgedBars
+
+EPOCH = date(1970, 1, 1)
 
 
 def exclusion_dates(features: DataFrame) -> DataFrame:
@@ -162,36 +168,58 @@ def known_bars(feed: DataFrame) -> DataFrame:
     return daily.select("ticker", "time", F.col("_best.close").alias("close"), "_from", F.lead("_from").over(following).alias("_to"))
 
 
-def stale_runs(bars: DataFrame, run_dates: DataFrame, first_run) -> DataFrame:
-    """``ticker`` and ``run_date`` wherever some bar up to that day was missing, or had another close than today."""
-    final = bars.where("_to IS NULL").select("ticker", "time", F.col("close").alias("_final"))
-    other = bars.join(final, ["ticker", "time"]).where(~F.col("close").eqNullSafe(F.col("_final"))).select(
-        "ticker", F.greatest("time", "_from").alias("_from"), "_to")
-    missing = bars.groupBy("ticker", "time").agg(F.min("_from").alias("_to")).select("ticker", F.col("time").alias("_from"), "_to")
-    spans = missing.unionByName(other).select("ticker", F.greatest("_from", F.lit(first_run)).alias("_from"), "_to").where("_from < _to")
-    days = spans.select("ticker", F.explode(F.sequence("_from", F.date_sub("_to", 1))).alias("run_date")).distinct()
-    return days.join(run_dates, "run_date", "left_semi")
+def differing_runs(versions: list, first_run: date, n: int, band: tuple[int, int], days: int) -> list[tuple[date, date, int, int]]:
+    """Spans of days on which one ticker's run gave other rows than it would today, and how many rows then and now.
 
-
-def outdated_screen_runs(bars: DataFrame, first_run, **screen) -> DataFrame:
+    ``versions`` are ``(since, day, close, last)``, days counted from 1970: a bar's close and the first run that saw it,
+    and whether it is the close known today.  Both screens take their bars day by day, and only re-judged ones are compared.
+    """
+    arriving: dict[int, tuple[dict, dict]] = {}
+    earliest = (first_run - EPOCH).days
+    for since, day, close, last in sorted(versions, key=lambda v: v[:2]):
+        time = EPOCH + timedelta(day)
+        arriving.setdefault(since, ({}, {}))[0][time] = close
+        if last:
+            arriving.setdefault(max(day, earliest), ({}, {}))[1][time] = close
+    sides = JudgedBars(None, n, band, days), JudgedBars(None, n, band, days)
+    rows, excluded, other, spans, open_span = [0, 0], [False, False], set(), [], None
+    for run in sorted(arriving):
+        reached = set()
+        for i, (side, closes) in enumerate(zip(sides, arriving[run])):
+            closes = {t: c for t, c in closes.items() if t not in side.bars or side.bars[t][1] != c}
+            if closes:
+                before = side.take(closes)
+                rows[i] += sum(side.bars[t][3] - bool(old and old[3]) for t, old in before.items())
+                excluded[i] = side.excluded()
+                reached |= before.keys()
+        for time in reached:
+            then, now = (bar[1:3] if bar and bar[3] else None for bar in (side.bars.get(time) for side in sides))
+            (other.discard if then == now else other.add)(time)
+        shown = tuple(0 if out else count for out, count in zip(excluded, rows))
+        differs = shown[0] != shown[1] or bool(other and not any(excluded))
+        if open_span:
+            spans.append((open_span[0], EPOCH + timedelta(run), *open_span[1]))
+        open_span = (EPOCH + timedelta(run), shown) if differs else None
+    return spans
+
+
+def outdated_screen_runs(bars: DataFrame, first_run, n: int = 5, band=0.05, days: int = 90) -> DataFrame:
     """Past daily runs of the coded screen that would give a ticker other rows today.
 
     ``bars`` comes from :func:`known_bars`; runs count from the day ``first_run``.  A run saw what
-    had landed by the end of its day, so it can only differ from today's where some bar up to then
-    has landed or changed since.  Both screens are evaluated for those tickers and days alone,
-    in one pass: each ticker, run and state of knowledge is a series of its own.
+    had landed by the end of its day.  Each ticker's bars are taken in once, in the order in which
+    runs came to see them, so the work grows with the landed bars and not with the runs.
 
     Returns ``run_date``, ``ticker``, and how many rows the screen gave then and gives now.
     """
     run_dates = bars.select(F.col("time").alias("run_date")).where(F.col("run_date") >= F.lit(first_run)).distinct()
-    seen = bars.join(stale_runs(bars, run_dates, first_run), "ticker").where(F.col("time") <= F.col("run_date"))
-    then = (F.col("_from") <= F.col("run_date")) & (F.col("_to").isNull() | (F.col("_to") > F.col("run_date")))
-    states = F.filter(F.array(F.when(then, "then"), F.when(F.col("_to").isNull(), "now")), lambda s: s.isNotNull())
-    series = seen.select("ticker", "run_date", "time", "close", F.explode(states).alias("state")).select(
-        F.struct("ticker", "run_date", "state").alias("ticker"), "time", "close")
-    rows = stability_screen(series, **screen).select("ticker.*", F.xxhash64("close", "date", "ma5").alias("_row"))
-    is_then = F.col("state") == "then"
-    return rows.groupBy("run_date", "ticker").agg(
-        F.count_if(is_then).alias("bars_then"), F.count_if(~is_then).alias("bars_now"),
-        # Rows of one side have different dates, so equal sets leave nothing.
-        F.bit_xor("_row").alias("_left")).where("bars_then <> bars_now OR _left <> 0").drop("_left")
+    exact = ratio(band)
+    differing = F.udf(lambda versions: differing_runs(versions, first_run, n, exact, days),
+                      "ARRAY<STRUCT<low: DATE, high: DATE, bars_then: BIGINT, bars_now: BIGINT>>")
+    since, last = F.greatest("time", "_from", F.lit(first_run)), F.col("_to").isNull()
+    # Numbers cross to Python faster than rows and dates do.
+    version = F.array(F.unix_date(since).cast("bigint"), F.unix_date("time").cast("bigint"), "close", last.cast("bigint"))
+    spans = (bars.where(last | (since < F.col("_to"))).groupBy("ticker").agg(F.collect_list(version).alias("_versions"))
+             .select("ticker", F.inline(differing("_versions"))))
+    return (spans.select(F.explode(F.sequence("low", F.date_sub("high", 1))).alias("run_date"), "ticker", "bars_then", "bars_now")
+            .join(run_dates, "run_date", "left_semi"))
